@@ -79,7 +79,7 @@ def stratified_split(verified: DataFrame, seeds=(42,)) -> DataFrame:
     """
     seeded = verified.withColumn("seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
     keyed = seeded.withColumn("_key", split_key(F.col("seed"), F.col("photo_id")))
-    ranked = exact_rank(keyed, ["seed", "label"], "_key", "photo_id")
+    ranked = exact_rank(keyed, ["seed", "label"], "_key", ["photo_id"])
     n = F.col("_group_n")
     n_train = F.floor((n * TRAIN_NUMERATOR + TRAIN_ROUNDING) / SPLIT_DENOMINATOR)
     n_val = F.floor((n - n_train) / 2)
@@ -164,14 +164,15 @@ def class_balance_by_split(split_rows: DataFrame) -> DataFrame:
 def training_batches(split_rows: DataFrame, epochs: int = 25, batch_size: int = 32) -> DataFrame:
     """Per-epoch shuffled batches of the train split; the short last batch is kept.
 
-    Epoch e orders train rows by md5(seed:e:photo_id), then photo_id; the row
+    Epoch e orders train rows by md5(seed:e:photo_id), then photo_id (then
+    label, for a photo listed under two classes); the row
     at 0-based position p gets batch p div batch_size. Positions are exact
     global ranks per (seed, epoch).
     """
     train = split_rows.filter(F.col("split") == "train")
     per_epoch = train.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))))
     keyed = per_epoch.withColumn("_key", split_key(F.col("seed"), F.col("epoch"), F.col("photo_id")))
-    ranked = exact_rank(keyed, ["seed", "epoch"], "_key", "photo_id")
+    ranked = exact_rank(keyed, ["seed", "epoch"], "_key", ["photo_id", "label"])
     return ranked.select(
         "seed",
         F.col("epoch").cast("int").alias("epoch"),

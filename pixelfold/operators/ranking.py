@@ -24,10 +24,10 @@ def exact_rank(
     df: DataFrame,
     group_cols: list[str],
     hex_key: str,
-    tie_col: str,
+    tie_cols: list[str],
     prefix_len: int = 3,
 ) -> DataFrame:
-    """Add ``_rank`` (1-based, ordered by ``hex_key`` then ``tie_col``) and ``_group_n`` per group.
+    """Add ``_rank`` (1-based, ordered by ``hex_key`` then ``tie_cols``) and ``_group_n`` per group.
 
     ``hex_key`` must be a lower-case hex string column. ``prefix_len`` hex
     characters give ``16 ** prefix_len`` buckets per group; the offsets table
@@ -45,7 +45,7 @@ def exact_rank(
         F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_bucket_n").over(whole).alias("_group_n"),
     )
-    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(hex_key), F.col(tie_col))
+    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(F.col(hex_key), *[F.col(c) for c in tie_cols])
     ranked = bucketed.withColumn("_inner", F.row_number().over(inner))
     return (
         ranked.join(F.broadcast(offsets), [*group_cols, "_bucket"])

@@ -225,3 +225,43 @@ def approx_resolution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 def write_photo_catalog(spark: SparkSession, base_dir: str, out: str, fmt: str = "parquet") -> None:
     """Write the catalog of a listing to ``out`` as Parquet or CSV."""
     write_catalog(catalog_table(spark, base_dir).select(*CATALOG_COLUMNS), out, fmt)
+
+
+# ---- reference SQL (DuckDB, over the raw tables) ------------------------
+
+# Image rows of the listing with their base names, every version.
+IMAGE_ROWS_SQL_CTE = """
+image_rows AS (
+  SELECT path, string_split(path, '/')[-1] AS file_name, modificationTime, length, content
+  FROM photo_files
+  WHERE lower(string_split(path, '/')[-1]) LIKE '%.jpg'
+     OR lower(string_split(path, '/')[-1]) LIKE '%.jpeg'
+     OR lower(string_split(path, '/')[-1]) LIKE '%.png'
+)"""
+
+# Latest version per image path.
+SCAN_IMAGE_FILES_SQL = f"""
+WITH {IMAGE_ROWS_SQL_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC, length DESC, content DESC) AS rk
+  FROM image_rows
+)
+SELECT path, file_name, modificationTime, length, content FROM ranked WHERE rk = 1
+"""
+
+# Distinct image paths with their base names.
+PHOTO_FILE_NAMES_SQL = f"""
+WITH {IMAGE_ROWS_SQL_CTE}
+SELECT DISTINCT path, file_name FROM image_rows
+"""
+
+# Folders with their image count and first five names in byte order.
+FOLDER_INVENTORY_SQL = f"""
+WITH {IMAGE_ROWS_SQL_CTE},
+names AS (
+  SELECT DISTINCT path, file_name, left(path, length(path) - length(file_name) - 1) AS folder
+  FROM image_rows
+)
+SELECT folder, count(*) AS n_files, list(file_name ORDER BY file_name)[1:5] AS first_names
+FROM names GROUP BY folder
+"""
