@@ -125,6 +125,7 @@ def to_catalog(latest: DataFrame) -> DataFrame:
         "exif_damaged",
         "length",
         "modificationTime",
+        "content_hash",
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators import devices, geo, profile
+from pixelfold.operators import devices, geo, profile, upsert
 from pixelfold.operators.extract import CATALOG_COLUMNS, extract_versions
 from pixelfold.session import fresh_dir, read_table
 from pixelfold.sources import files
@@ -71,6 +71,12 @@ def extract_gps_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return jpegs.select("path", "lat_dms", "lon_dms", "lat_ref", "lon_ref", "latitude", "longitude")
 
 
+def upsert_photo_catalog(spark: SparkSession, base_dir: str, n_batches: int = 4) -> DataFrame:
+    """Replay the listing into an initially empty catalog in table-order batches; return the catalog."""
+    root = fresh_dir(spark, "catalog-upsert")
+    return upsert.upsert_in_batches(spark, _listing(spark, base_dir), root, n_batches)
+
+
 def extraction_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files per extraction outcome, so bad files stay visible."""
     return profile.extraction_outcomes(catalog_table(spark, base_dir))
