@@ -29,10 +29,13 @@ def image_path(photo_id, image_root: str):
     return F.concat(F.lit(image_root.rstrip("/") + "/im"), photo_id.cast("string"), F.lit(".jpg"))
 
 
-def known_labels(features: DataFrame) -> DataFrame:
-    """Rows labelled exactly with one of the six class names, with the class index; multiplicity kept."""
+def known_labels(features: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Rows labelled exactly with one of the six class names, with the class index; multiplicity kept.
+
+    Columns in ``extra`` (such as image statistics) are carried along.
+    """
     return features.filter(is_known_label(F.col("semantic_bucket"))).select(
-        "photo_id", "semantic_bucket", encode_label(F.col("semantic_bucket")).alias("label")
+        "photo_id", "semantic_bucket", encode_label(F.col("semantic_bucket")).alias("label"), *extra
     )
 
 
@@ -69,7 +72,7 @@ def split_key(seed, *parts):
     return F.md5(F.concat(*pieces))
 
 
-def stratified_split(verified: DataFrame, seeds=(42,)) -> DataFrame:
+def stratified_split(verified: DataFrame, seeds=(42,), extra: tuple = ()) -> DataFrame:
     """Assign each row to train, val or test, 80/10/10 within each class, per seed.
 
     Within a class of n rows ranked by (md5(seed:photo_id), photo_id), ranks
@@ -88,7 +91,7 @@ def stratified_split(verified: DataFrame, seeds=(42,)) -> DataFrame:
         .when(F.col("_rank") <= n_train + n_val, F.lit("val"))
         .otherwise(F.lit("test"))
     )
-    return ranked.select("seed", "photo_id", "semantic_bucket", "label", split.alias("split"))
+    return ranked.select("seed", "photo_id", "semantic_bucket", "label", split.alias("split"), *extra)
 
 
 def class_vocabulary(seeds: DataFrame) -> DataFrame:

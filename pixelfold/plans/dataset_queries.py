@@ -27,14 +27,18 @@ def _listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "photo_files")
 
 
-def verified_rows(spark: SparkSession, base_dir: str, image_root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
-    labelled = dataset.known_labels(_features(spark, base_dir))
+def verified_rows(
+    spark: SparkSession, base_dir: str, image_root: str = DEFAULT_IMAGE_ROOT, extra: tuple = ()
+) -> DataFrame:
+    labelled = dataset.known_labels(_features(spark, base_dir), extra)
     return dataset.verify_images(labelled, _listing(spark, base_dir), image_root)
 
 
-def split_rows(spark: SparkSession, base_dir: str, seeds=(DEFAULT_SEED,), image_root: str = DEFAULT_IMAGE_ROOT) -> DataFrame:
-    """Verified rows with their split for each seed (column ``seed``)."""
-    return dataset.stratified_split(verified_rows(spark, base_dir, image_root), seeds)
+def split_rows(
+    spark: SparkSession, base_dir: str, seeds=(DEFAULT_SEED,), image_root: str = DEFAULT_IMAGE_ROOT, extra: tuple = ()
+) -> DataFrame:
+    """Verified rows with their split for each seed (column ``seed``); ``extra`` feature columns kept."""
+    return dataset.stratified_split(verified_rows(spark, base_dir, image_root, extra), seeds, extra)
 
 
 def read_photo_features(spark: SparkSession, base_dir: str) -> DataFrame:
