@@ -70,22 +70,34 @@ def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 2
     """
     x = values.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
     stats = x.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
-    mn = stats.select("mn").scalar()
-    mx = stats.select("mx").scalar()
-    lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
-    hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
-    step = (hi - lo) / F.lit(float(bins))
+    widened = stats.select(
+        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
+        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
+    )
+    edges = widened.select(
+        F.struct(F.col("lo"), ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("step")).alias("e")
+    ).scalar()
 
     def edge(i: Column) -> Column:
-        return lo + i.cast("double") * step
-
-    guess = F.least(F.greatest(F.floor((F.col("x") - lo) / step).cast("int"), F.lit(0)), F.lit(bins - 1))
-    lower_fix = F.when(F.col("x") < edge(guess), guess - 1).otherwise(guess)
-    upper_fix = F.when(
-        (F.col("x") >= edge(lower_fix + 1)) & (lower_fix < bins - 1), lower_fix + 1
-    ).otherwise(lower_fix)
-    counts = x.select(upper_fix.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+        return F.col("_e.lo") + i.cast("double") * F.col("_e.step")
+
+    guess = F.least(
+        F.greatest(F.floor((F.col("x") - F.col("_e.lo")) / F.col("_e.step")).cast("int"), F.lit(0)),
+        F.lit(bins - 1),
+    )
+    lower_fix = F.when(F.col("x") < edge(F.col("_g")), F.col("_g") - 1).otherwise(F.col("_g"))
+    assigned = (
+        x.withColumn("_e", edges)
+        .withColumn("_g", guess)
+        .withColumn("_b", lower_fix)
+        .select(
+            F.when((F.col("x") >= edge(F.col("_b") + 1)) & (F.col("_b") < bins - 1), F.col("_b") + 1)
+            .otherwise(F.col("_b"))
+            .alias("bin")
+        )
+    )
+    counts = assigned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"), edges.alias("_e"))
     grid = grid.select("bin", edge(F.col("bin")).alias("bin_lo"), edge(F.col("bin") + 1).alias("bin_hi"))
     return (
         grid.filter(F.col("bin_lo").isNotNull())

@@ -79,12 +79,14 @@ def best_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
 def evaluate_photo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run reports at each run's best epoch; the summary, test classification report and
     confusion matrix are written as JSON under one new output folder."""
-    rows = scored(spark, base_dir)
+    out = fresh_dir(spark, "evaluation")
+    scored(spark, base_dir).write.mode("overwrite").parquet(f"{out}/scored")
+    rows = spark.read.parquet(f"{out}/scored")
     split_m = metrics.split_metrics(rows)
     best = metrics.best_epoch(metrics.training_history(rows))
     summary = metrics.run_summary(best, split_m, _runs(spark, base_dir))
-    out = fresh_dir(spark, "evaluation")
     summary.write.mode("overwrite").json(f"{out}/summary")
+    summary = spark.read.schema(summary.schema).json(f"{out}/summary")
     at_best = best.select("run_id", F.col("best_epoch").alias("epoch"))
     test_rows = rows.filter(F.col("split") == "test").join(at_best, ["run_id", "epoch"], "left_semi")
     metrics.classification_report(test_rows).write.mode("overwrite").json(f"{out}/classification_report")
