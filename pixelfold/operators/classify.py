@@ -36,8 +36,8 @@ def _pipeline(feature_cols: list, reg_param: float, seed: int) -> Pipeline:
                 weightCol="weight",
                 family="multinomial",
                 regParam=reg_param,
-                maxIter=300,
-                tol=1e-7,
+                maxIter=100,
+                tol=1e-6,
             ),
         ]
     )
