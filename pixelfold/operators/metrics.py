@@ -140,6 +140,19 @@ def split_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+def batch_mean_loss(scored: DataFrame, batch_col: str = "batch") -> DataFrame:
+    """Class-weighted loss as a training loop reports it: each batch's weighted mean,
+    then the mean over batches weighted by batch size, per (run_id, epoch, split)."""
+    per_batch = scored.groupBy(*GROUP, batch_col).agg(
+        (F.sum(F.col("weight") * F.col("loss")) / F.sum("weight")).alias("_mean"),
+        F.count(F.lit(1)).alias("_size"),
+    )
+    return per_batch.groupBy(*GROUP).agg(
+        F.sum("_size").alias("n"),
+        (F.sum(F.col("_mean") * F.col("_size")) / F.sum("_size")).alias("loss"),
+    )
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """All 36 (actual, predicted) counts per group, zeros included; null predictions not counted."""
     cells = [

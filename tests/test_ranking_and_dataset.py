@@ -145,3 +145,10 @@ def test_loss_and_prediction_from_logits(spark):
     assert rows[10].correct is False
     assert np.isnan(rows[11].loss) and rows[11].correct is False
 
+
+
+def test_batch_mean_loss_differs_from_global_mean(spark):
+    rows = [(1, 1, "train", 0, 1.0, 1.0, 0), (1, 1, "train", 0, 3.0, 1.0, 0), (1, 1, "train", 1, 10.0, 2.0, 1)]
+    s = spark.createDataFrame(rows, "run_id long, epoch int, split string, label int, loss double, weight double, batch int")
+    got = metrics.batch_mean_loss(s).first()
+    assert got.n == 3 and got.loss == pytest.approx((2.0 * 2 + 10.0 * 1) / 3)
