@@ -17,9 +17,9 @@ from pixelfold.functions.columns import file_name, folder
 # Schema of a file listing as Spark's binaryFile reader returns it.
 LISTING_SCHEMA = T.StructType(
     [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("modificationTime", T.TimestampType(), False),
-        T.StructField("length", T.LongType(), False),
+        T.StructField("path", T.StringType(), True),
+        T.StructField("modificationTime", T.TimestampType(), True),
+        T.StructField("length", T.LongType(), True),
         T.StructField("content", T.BinaryType(), True),
     ]
 )
@@ -114,3 +114,56 @@ def folder_inventory(listing: DataFrame, n: int = 5) -> DataFrame:
         .agg(F.sort_array(F.collect_list("file_name")).alias("first_names"))
     )
     return counts.join(firsts, "folder").select("folder", "n_files", "first_names")
+
+
+def _open_files(batches):
+    import os
+    from urllib.parse import urlsplit
+
+    import pyarrow as pa
+    from pyarrow import fs as pafs
+
+    filesystems = {}
+
+    def resolve(path):
+        uri = path if "://" in path else "file://" + os.path.abspath(path)
+        parts = urlsplit(uri)
+        key = (parts.scheme, parts.netloc)
+        if key not in filesystems:
+            filesystems[key] = pafs.FileSystem.from_uri(uri)[0]
+        return filesystems[key], parts.path
+
+    for batch in batches:
+        times, lengths, contents = [], [], []
+        for path in batch.column("path").to_pylist():
+            try:
+                filesystem, local = resolve(path)
+                info = filesystem.get_file_info(local)
+                with filesystem.open_input_stream(local) as stream:
+                    data = stream.read()
+            except (OSError, ValueError):
+                times.append(None)
+                lengths.append(None)
+                contents.append(None)
+                continue
+            times.append(info.mtime)
+            lengths.append(len(data))
+            contents.append(data)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "path": batch.column("path"),
+                "modificationTime": pa.array(times, pa.timestamp("us", tz="UTC")),
+                "length": pa.array(lengths, pa.int64()),
+                "content": pa.array(contents, pa.binary()),
+            }
+        )
+
+
+def read_manifest(manifest: DataFrame) -> DataFrame:
+    """Open the files named in a ``path`` column on the executors; returns the listing schema.
+
+    Unlike Spark's folder listing this keeps names starting with '_' or '.'
+    and empty files. Files that cannot be opened keep their path with null
+    time, length and content. Paths may be local or any URI pyarrow can open.
+    """
+    return manifest.select("path").mapInArrow(_open_files, LISTING_SCHEMA)
