@@ -129,3 +129,23 @@ def test_classifier_round_trip(spark, scratch):
         assert sum(prob) == pytest.approx(1.0, abs=1e-6) and int(np.argmax(prob)) == pred
     accuracy = np.mean([a[i][0] == i % 6 for i in a])
     assert accuracy > 0.9
+
+
+def test_jvm_image_reader_gives_rgb_and_listing_paths(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "a b")
+    os.makedirs(folder)
+    img = random_pixels(5, 7, 9)
+    with open(os.path.join(folder, "x.png"), "wb") as fh:
+        fh.write(imagegen.png(img))
+    with open(os.path.join(scratch, "stub.jpg"), "wb") as fh:
+        fh.write(imagegen.jpeg(5, 5))
+    decoded = {r.path: r for r in images.decode_image_files(spark, scratch).collect()}
+    listed = {r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(scratch).collect()}
+    assert set(decoded) == listed
+    png_row = next(r for p, r in decoded.items() if p.endswith("x.png"))
+    assert not png_row.is_fallback
+    assert np.array_equal(np.frombuffer(png_row.data, np.uint8).reshape(5, 7, 3), img)
+    stub = next(r for p, r in decoded.items() if p.endswith("stub.jpg"))
+    assert stub.is_fallback and (stub.height, stub.width) == (224, 224)
