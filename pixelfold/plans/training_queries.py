@@ -7,6 +7,8 @@ under the run's seed, and its loss weight from that split's class weights.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,25 @@ def run_seeds(runs: DataFrame) -> list:
     return sorted(r.seed for r in runs.select("seed").distinct().collect())
 
 
-def weighted_prepared(spark: SparkSession, base_dir: str, seeds) -> DataFrame:
-    """Prepared rows for every seed, each with the class weight of its seed's train split."""
-    rows = split_rows(spark, base_dir, seeds=seeds)
-    return dataset.attach_class_weights(rows, dataset.class_weights(rows))
+_prepared_lock = threading.Lock()
+_prepared_built: dict = {}
+
+
+def weighted_prepared(spark: SparkSession, base_dir: str, seeds, refresh: bool = False) -> DataFrame:
+    """Prepared rows for every seed, each with the class weight of its seed's train split.
+
+    Written once per session and seed set under the work folder, so the many
+    reports over the same runs share one preparation.
+    """
+    key = (spark.sparkContext.applicationId, base_dir, tuple(seeds))
+    with _prepared_lock:
+        path = None if refresh else _prepared_built.get(key)
+        if path is None:
+            rows = split_rows(spark, base_dir, seeds=seeds)
+            path = fresh_dir(spark, "prepared")
+            dataset.attach_class_weights(rows, dataset.class_weights(rows)).write.mode("overwrite").parquet(path)
+            _prepared_built[key] = path
+    return spark.read.parquet(path)
 
 
 def scored(spark: SparkSession, base_dir: str) -> DataFrame:
