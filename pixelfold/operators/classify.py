@@ -64,39 +64,45 @@ def _scored_for_metrics(predictions: DataFrame, split: str) -> DataFrame:
     )
 
 
+def _fit_candidate(train: DataFrame, val: DataFrame, feature_cols: list, reg: float, seed: int):
+    model = _pipeline(feature_cols, reg, seed).fit(train)
+    val_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, val), "val")).first()
+    train_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, train), "train")).first()
+    return model, (
+        float(reg),
+        train_metrics["accuracy"] if train_metrics else None,
+        val_metrics["accuracy"] if val_metrics else None,
+        val_metrics["f1_weighted"] if val_metrics else None,
+    )
+
+
 def fit_classifier(
-    prepared: DataFrame, feature_cols: list, seed: int = 42, reg_params=REG_PARAMS
+    prepared: DataFrame, feature_cols: list, seed: int = 42, reg_params=REG_PARAMS, parallelism: int = 4
 ):
     """Fit candidates on train rows, choose by validation weighted F1.
 
     ``prepared`` holds ``label``, ``split``, ``weight`` and the feature columns.
-    Returns ``(best_model, history)`` where history has one row per candidate.
+    Candidates are fitted concurrently (``parallelism`` Spark jobs at a time),
+    as MLlib's tuning classes do. Returns ``(best_model, history)`` where
+    history has one row per candidate; ties go to the earlier candidate.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     train = prepared.filter(F.col("split") == "train").cache()
-    val = prepared.filter(F.col("split") == "val")
+    val = prepared.filter(F.col("split") == "val").cache()
     spark = prepared.sparkSession
-    results = []
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(lambda reg: _fit_candidate(train, val, feature_cols, reg, seed), reg_params))
+    train.unpersist()
+    val.unpersist()
     best = None
-    for k, reg in enumerate(reg_params):
-        model = _pipeline(feature_cols, reg, seed).fit(train)
-        val_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, val), "val")).first()
-        train_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, train), "train")).first()
-        val_f1 = val_metrics["f1_weighted"] if val_metrics else None
-        results.append(
-            (
-                k + 1,
-                float(reg),
-                train_metrics["accuracy"] if train_metrics else None,
-                val_metrics["accuracy"] if val_metrics else None,
-                val_f1,
-            )
-        )
+    for model, (_, _, _, val_f1) in fitted:
         score = -1.0 if val_f1 is None else val_f1
         if best is None or score > best[0]:
             best = (score, model)
-    train.unpersist()
     history = spark.createDataFrame(
-        results, "candidate int, reg_param double, train_acc double, val_acc double, val_f1 double"
+        [(k + 1, *row) for k, (_, row) in enumerate(fitted)],
+        "candidate int, reg_param double, train_acc double, val_acc double, val_f1 double",
     )
     return best[1], history
 

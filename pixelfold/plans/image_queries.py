@@ -20,7 +20,14 @@ KEYS = ["photo_id", "label", "split"]
 
 
 def attached_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = split_rows(spark, base_dir)
+    """Prepared rows with their image bytes.
+
+    The narrow prepared rows (ids and labels, no bytes) are spread over at
+    least the cluster's default parallelism first, so the per-image Python
+    work that follows is not squeezed into the few partitions a small input
+    shuffle would otherwise be coalesced to.
+    """
+    rows = split_rows(spark, base_dir).repartition(spark.sparkContext.defaultParallelism, "photo_id")
     return dataset.attach_images(rows, read_table(spark, base_dir, "photo_files"), DEFAULT_IMAGE_ROOT)
 
 
