@@ -36,3 +36,8 @@ def encode_label(name: Column) -> Column:
 def decode_label(index: Column) -> Column:
     """Class index 0..5 -> class name, null otherwise."""
     return F.get(classes_array(), index.cast("int"))
+
+
+def image_name(photo_id: Column) -> Column:
+    """File name of a photo's image: ``im<photo_id>.jpg`` (the id as a whole number)."""
+    return F.concat(F.lit("im"), photo_id.cast("long").cast("string"), F.lit(".jpg"))

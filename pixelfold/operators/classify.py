@@ -23,7 +23,7 @@ from pixelfold.operators import metrics
 REG_PARAMS = (0.0, 0.001, 0.01, 0.1)
 
 
-def _pipeline(feature_cols: list, reg_param: float, seed: int) -> Pipeline:
+def _pipeline(feature_cols: list, reg_param: float) -> Pipeline:
     imputed = [f"{c}_filled" for c in feature_cols]
     return Pipeline(
         stages=[
@@ -64,8 +64,8 @@ def _scored_for_metrics(predictions: DataFrame, split: str) -> DataFrame:
     )
 
 
-def _fit_candidate(train: DataFrame, val: DataFrame, feature_cols: list, reg: float, seed: int):
-    model = _pipeline(feature_cols, reg, seed).fit(train)
+def _fit_candidate(train: DataFrame, val: DataFrame, feature_cols: list, reg: float):
+    model = _pipeline(feature_cols, reg).fit(train)
     val_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, val), "val")).first()
     train_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, train), "train")).first()
     return model, (
@@ -76,14 +76,13 @@ def _fit_candidate(train: DataFrame, val: DataFrame, feature_cols: list, reg: fl
     )
 
 
-def fit_classifier(
-    prepared: DataFrame, feature_cols: list, seed: int = 42, reg_params=REG_PARAMS, parallelism: int = 4
-):
+def fit_classifier(prepared: DataFrame, feature_cols: list, reg_params=REG_PARAMS, parallelism: int = 4):
     """Fit candidates on train rows, choose by validation weighted F1.
 
     ``prepared`` holds ``label``, ``split``, ``weight`` and the feature columns.
     Candidates are fitted concurrently (``parallelism`` Spark jobs at a time),
-    as MLlib's tuning classes do. Returns ``(best_model, history)`` where
+    as MLlib's tuning classes do. The fit is deterministic, so the same input
+    gives the same model. Returns ``(best_model, history)`` where
     history has one row per candidate; ties go to the earlier candidate.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -92,7 +91,7 @@ def fit_classifier(
     val = prepared.filter(F.col("split") == "val").cache()
     spark = prepared.sparkSession
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(lambda reg: _fit_candidate(train, val, feature_cols, reg, seed), reg_params))
+        fitted = list(pool.map(lambda reg: _fit_candidate(train, val, feature_cols, reg), reg_params))
     train.unpersist()
     val.unpersist()
     best = None

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixelfold.functions.labels import CLASSES, NUM_CLASSES, encode_label, is_known_label
+from pixelfold.functions.labels import CLASSES, NUM_CLASSES, encode_label, image_name, is_known_label
 from pixelfold.operators.ranking import exact_rank
 from pixelfold.sources.files import image_rows, version_order, with_content_hash
 
@@ -26,7 +26,7 @@ class NoLabelledImagesError(RuntimeError):
 
 def image_path(photo_id, image_root: str):
     """Path of a photo's image: ``<image_root>/im<photo_id>.jpg``."""
-    return F.concat(F.lit(image_root.rstrip("/") + "/im"), photo_id.cast("string"), F.lit(".jpg"))
+    return F.concat(F.lit(image_root.rstrip("/") + "/"), image_name(photo_id))
 
 
 def known_labels(features: DataFrame, extra: tuple = ()) -> DataFrame:

@@ -115,7 +115,7 @@ def classifier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def _fit(spark: SparkSession, base_dir: str, out: str):
     classifier_rows(spark, base_dir).write.mode("overwrite").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    model, history = classify.fit_classifier(rows, FEATURE_COLUMNS, seed=DEFAULT_SEED)
+    model, history = classify.fit_classifier(rows, FEATURE_COLUMNS)
     classify.save_model(spark, model, f"{out}/classifier")
     history.write.mode("overwrite").json(f"{out}/history")
     return rows, model

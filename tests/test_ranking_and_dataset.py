@@ -152,3 +152,10 @@ def test_batch_mean_loss_differs_from_global_mean(spark):
     s = spark.createDataFrame(rows, "run_id long, epoch int, split string, label int, loss double, weight double, batch int")
     got = metrics.batch_mean_loss(s).first()
     assert got.n == 3 and got.loss == pytest.approx((2.0 * 2 + 10.0 * 1) / 3)
+
+
+def test_image_name_truncates_to_a_whole_number(spark):
+    from pixelfold.functions.labels import image_name
+
+    df = spark.createDataFrame([(7.0,), (12.9,)], "p double")
+    assert [r[0] for r in df.select(image_name(F.col("p"))).collect()] == ["im7.jpg", "im12.jpg"]
