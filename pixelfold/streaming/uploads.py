@@ -40,16 +40,20 @@ def run_uploads_per_day(spark: SparkSession, listing_stream: DataFrame, out: str
     Progress and de-duplication state live in ``checkpoint``; running again
     with the same folders resumes where the last run stopped.
     """
-    query = (
+    start_uploads_per_day(listing_stream, out, checkpoint).awaitTermination()
+    return latest_snapshot(spark, out)
+
+
+def start_uploads_per_day(listing_stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Start the per-day counter; ``every`` (e.g. '5 minutes') keeps it running, None drains what is there."""
+    writer = (
         uploads_per_day(listing_stream)
         .writeStream.outputMode("complete")
         .foreachBatch(lambda df, batch_id: write_snapshot(df, out, batch_id))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return latest_snapshot(spark, out)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def uploads_per_day_stream(spark: SparkSession, base_dir: str) -> DataFrame:
