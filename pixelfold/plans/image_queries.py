@@ -8,6 +8,8 @@ training split; ``epoch`` selects which.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,23 +114,38 @@ def classifier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return weighted.select("photo_id", "label", "split", "weight", *[F.col(c).cast("double") for c in FEATURE_COLUMNS])
 
 
-def _fit(spark: SparkSession, base_dir: str, out: str):
-    classifier_rows(spark, base_dir).write.mode("overwrite").parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
-    model, history = classify.fit_classifier(rows, FEATURE_COLUMNS)
-    classify.save_model(spark, model, f"{out}/classifier")
-    history.write.mode("overwrite").json(f"{out}/history")
-    return rows, model
+_fit_lock = threading.Lock()
+_fitted: dict = {}
+
+
+def fitted_classifier(spark: SparkSession, base_dir: str, refresh: bool = False):
+    """Fit (once per session and input folder) and save the classifier.
+
+    Returns ``(rows, model, folder)``: the prepared rows with features and
+    weights, the fitted model, and the folder holding ``rows``, the saved
+    ``classifier`` (model and class list) and the candidate ``history``.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    with _fit_lock:
+        if refresh or key not in _fitted:
+            out = fresh_dir(spark, "classifier")
+            classifier_rows(spark, base_dir).write.mode("overwrite").parquet(f"{out}/rows")
+            rows = spark.read.parquet(f"{out}/rows")
+            model, history = classify.fit_classifier(rows, FEATURE_COLUMNS)
+            classify.save_model(spark, model, f"{out}/classifier")
+            history.write.mode("overwrite").json(f"{out}/history")
+            _fitted[key] = (model, out)
+        model, out = _fitted[key]
+    return spark.read.parquet(f"{out}/rows"), model, out
 
 
 def train_photo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on train rows with class weights, pick by validation F1, predict the test split.
 
     The fitted model (with its class list) and the per-candidate history are
-    written under one new output folder.
+    written under one output folder (see ``fitted_classifier``).
     """
-    out = fresh_dir(spark, "classifier")
-    rows, model = _fit(spark, base_dir, out)
+    rows, model, _ = fitted_classifier(spark, base_dir)
     test = rows.filter(F.col("split") == "test")
     return classify.predict(model, test).select("photo_id", "label", "prediction", "probability")
 
@@ -139,8 +156,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     ``same`` tells whether the reloaded model gives the same prediction and
     probabilities; ``classes`` is the class map read back with the model.
     """
-    out = fresh_dir(spark, "roundtrip")
-    rows, model = _fit(spark, base_dir, out)
+    rows, model, out = fitted_classifier(spark, base_dir)
     reloaded, classes = classify.load_model(spark, f"{out}/classifier")
     test = rows.filter(F.col("split") == "test")
     first = classify.predict(model, test).select(
