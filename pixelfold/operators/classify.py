@@ -108,8 +108,8 @@ def fit_classifier(prepared: DataFrame, feature_cols: list, reg_params=REG_PARAM
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save the pipeline with its class names in index order."""
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(CLASSES,)], "classes array<string>").write.mode("overwrite").json(f"{path}/classes")
+    model.write().save(f"{path}/model")
+    spark.createDataFrame([(CLASSES,)], "classes array<string>").write.json(f"{path}/classes")
 
 
 def load_model(spark: SparkSession, path: str):

@@ -155,7 +155,7 @@ def profile_photo_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
         "photos_per_year": profile.photos_per_year(catalog),
     }
     for name, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+        df.coalesce(1).write.parquet(f"{out}/{name}")
     return profile.photo_profile(catalog)
 
 
@@ -183,9 +183,9 @@ def profile_photo_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = _catalog(spark, base_dir)
     out = fresh_dir(spark, "locations")
     points = geo.geo_points(catalog)
-    points.write.mode("overwrite").parquet(f"{out}/points")
-    geo.geotag_coverage(catalog).write.mode("overwrite").parquet(f"{out}/geotag_coverage")
-    geo.geo_centroid(catalog).write.mode("overwrite").parquet(f"{out}/geo_centroid")
+    points.write.parquet(f"{out}/points")
+    geo.geotag_coverage(catalog).write.parquet(f"{out}/geotag_coverage")
+    geo.geo_centroid(catalog).write.parquet(f"{out}/geo_centroid")
     return spark.read.parquet(f"{out}/points")
 
 

@@ -73,14 +73,12 @@ def prepare_classifier_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     features = _features(spark, base_dir)
     prepared = split_rows(spark, base_dir).drop("seed")
     out = fresh_dir(spark, "dataset")
-    prepared.write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
+    prepared.write.partitionBy("split").parquet(f"{out}/splits")
     for name in ("train", "val", "test"):
-        spark.read.parquet(f"{out}/splits").filter(F.col("split") == name).drop("split").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/{name}")
-    dataset.class_distribution(features).write.mode("overwrite").parquet(f"{out}/class_distribution")
+        spark.read.parquet(f"{out}/splits").filter(F.col("split") == name).drop("split").write.parquet(f"{out}/{name}")
+    dataset.class_distribution(features).write.parquet(f"{out}/class_distribution")
     stored = spark.read.parquet(f"{out}/splits").withColumn("seed", F.lit(DEFAULT_SEED))
-    dataset.preparation_funnel(features, stored).write.mode("overwrite").parquet(f"{out}/preparation_funnel")
+    dataset.preparation_funnel(features, stored).write.parquet(f"{out}/preparation_funnel")
     return spark.read.parquet(f"{out}/splits").select("photo_id", "semantic_bucket", "label", "split")
 
 

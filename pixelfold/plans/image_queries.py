@@ -129,11 +129,11 @@ def fitted_classifier(spark: SparkSession, base_dir: str, refresh: bool = False)
     with _fit_lock:
         if refresh or key not in _fitted:
             out = fresh_dir(spark, "classifier")
-            classifier_rows(spark, base_dir).write.mode("overwrite").parquet(f"{out}/rows")
+            classifier_rows(spark, base_dir).write.parquet(f"{out}/rows")
             rows = spark.read.parquet(f"{out}/rows")
             model, history = classify.fit_classifier(rows, FEATURE_COLUMNS)
             classify.save_model(spark, model, f"{out}/classifier")
-            history.write.mode("overwrite").json(f"{out}/history")
+            history.write.json(f"{out}/history")
             _fitted[key] = (model, out)
         model, out = _fitted[key]
     return spark.read.parquet(f"{out}/rows"), model, out

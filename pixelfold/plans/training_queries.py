@@ -46,7 +46,7 @@ def weighted_prepared(spark: SparkSession, base_dir: str, seeds, refresh: bool =
         if path is None:
             rows = split_rows(spark, base_dir, seeds=seeds)
             path = fresh_dir(spark, "prepared")
-            dataset.attach_class_weights(rows, dataset.class_weights(rows)).write.mode("overwrite").parquet(path)
+            dataset.attach_class_weights(rows, dataset.class_weights(rows)).write.parquet(path)
             _prepared_built[key] = path
     return spark.read.parquet(path)
 
@@ -85,7 +85,7 @@ def report_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-epoch history of every run; also written as JSON lines, one folder per run."""
     history = metrics.training_history(scored(spark, base_dir))
     out = fresh_dir(spark, "history")
-    history.write.mode("overwrite").partitionBy("run_id").json(out)
+    history.write.partitionBy("run_id").json(out)
     return history
 
 
@@ -97,17 +97,17 @@ def evaluate_photo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run reports at each run's best epoch; the summary, test classification report and
     confusion matrix are written as JSON under one new output folder."""
     out = fresh_dir(spark, "evaluation")
-    scored(spark, base_dir).write.mode("overwrite").parquet(f"{out}/scored")
+    scored(spark, base_dir).write.parquet(f"{out}/scored")
     rows = spark.read.parquet(f"{out}/scored")
     split_m = metrics.split_metrics(rows)
     best = metrics.best_epoch(metrics.training_history(rows))
     summary = metrics.run_summary(best, split_m, _runs(spark, base_dir))
-    summary.write.mode("overwrite").json(f"{out}/summary")
+    summary.write.json(f"{out}/summary")
     summary = spark.read.schema(summary.schema).json(f"{out}/summary")
     at_best = best.select("run_id", F.col("best_epoch").alias("epoch"))
     test_rows = rows.filter(F.col("split") == "test").join(at_best, ["run_id", "epoch"], "left_semi")
-    metrics.classification_report(test_rows).write.mode("overwrite").json(f"{out}/classification_report")
-    metrics.confusion_matrix(test_rows).write.mode("overwrite").json(f"{out}/confusion_matrix")
+    metrics.classification_report(test_rows).write.json(f"{out}/classification_report")
+    metrics.confusion_matrix(test_rows).write.json(f"{out}/confusion_matrix")
     return summary
 
 

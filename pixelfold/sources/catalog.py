@@ -20,13 +20,12 @@ _built: dict = {}
 
 
 def write_catalog(catalog: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Persist a catalog as Parquet (default) or CSV; an existing table at ``path`` is replaced."""
-    writer = catalog.write.mode("overwrite")
+    """Persist a catalog as Parquet (default) or CSV at a new ``path`` (an existing one is an error)."""
     if fmt == "parquet":
-        writer.parquet(path)
+        catalog.write.parquet(path)
     elif fmt == "csv":
         flat = catalog.drop("lat_dms", "lon_dms")
-        flat.write.mode("overwrite").option("header", True).csv(path)
+        flat.write.option("header", True).csv(path)
     else:
         raise ValueError(f"unsupported catalog format: {fmt}")
 

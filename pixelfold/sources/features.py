@@ -22,5 +22,5 @@ def read_features(spark: SparkSession, path: str, fmt: str = "parquet", quaranti
     else:
         raise ValueError(f"unsupported feature format: {fmt}")
     if quarantine is not None:
-        df.filter(F.col("photo_id").isNull()).write.mode("overwrite").parquet(quarantine)
+        df.filter(F.col("photo_id").isNull()).write.parquet(quarantine)
     return df.filter(F.col("photo_id").isNotNull())

@@ -3,7 +3,8 @@
 A repeated listing row counts once (exact de-duplication on path and
 modification time, kept in the state store without a watermark, because
 late files must still count in their own day). The per-day aggregate is
-emitted in complete mode and committed as one snapshot per micro-batch.
+emitted in complete mode and committed as one snapshot per micro-batch
+(see ``pixelfold.streaming.source`` for the append-only commit layout).
 """
 
 from __future__ import annotations
@@ -14,7 +15,17 @@ from pyspark.sql import functions as F
 from pixelfold.session import fresh_dir
 from pixelfold.functions.columns import file_name
 from pixelfold.sources.files import is_image_name
-from pixelfold.streaming.source import latest_snapshot, read_listing_stream, write_snapshot
+from pyspark.sql import types as T
+
+from pixelfold.streaming.source import init_batches, read_latest, read_listing_stream, write_batch
+
+UPLOADS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("n_files", T.LongType()),
+        T.StructField("bytes", T.LongType()),
+    ]
+)
 
 
 def utc_day(ts):
@@ -41,15 +52,16 @@ def run_uploads_per_day(spark: SparkSession, listing_stream: DataFrame, out: str
     with the same folders resumes where the last run stopped.
     """
     start_uploads_per_day(listing_stream, out, checkpoint).awaitTermination()
-    return latest_snapshot(spark, out)
+    return read_latest(spark, out, UPLOADS_SCHEMA)
 
 
 def start_uploads_per_day(listing_stream: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Start the per-day counter; ``every`` (e.g. '5 minutes') keeps it running, None drains what is there."""
+    init_batches(listing_stream.sparkSession, out)
     writer = (
         uploads_per_day(listing_stream)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: write_snapshot(df, out, batch_id))
+        .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
