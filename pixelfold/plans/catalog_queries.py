@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators import devices, geo, profile, upsert
 from pixelfold.operators.extract import CATALOG_COLUMNS, extract_versions
-from pixelfold.session import fresh_dir, read_table
+from pixelfold.session import fresh_dir, read_table, write_tables
 from pixelfold.sources import files
 from pixelfold.sources.catalog import catalog_table, write_catalog
 
@@ -154,8 +154,7 @@ def profile_photo_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
         "top_resolutions": profile.top_resolutions(catalog),
         "photos_per_year": profile.photos_per_year(catalog),
     }
-    for name, df in reports.items():
-        df.coalesce(1).write.parquet(f"{out}/{name}")
+    write_tables({f"{out}/{name}": df.coalesce(1) for name, df in reports.items()})
     return profile.photo_profile(catalog)
 
 
@@ -182,10 +181,13 @@ def profile_photo_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The map's point layer; coverage and centre are written alongside."""
     catalog = _catalog(spark, base_dir)
     out = fresh_dir(spark, "locations")
-    points = geo.geo_points(catalog)
-    points.write.parquet(f"{out}/points")
-    geo.geotag_coverage(catalog).write.parquet(f"{out}/geotag_coverage")
-    geo.geo_centroid(catalog).write.parquet(f"{out}/geo_centroid")
+    write_tables(
+        {
+            f"{out}/points": geo.geo_points(catalog),
+            f"{out}/geotag_coverage": geo.geotag_coverage(catalog),
+            f"{out}/geo_centroid": geo.geo_centroid(catalog),
+        }
+    )
     return spark.read.parquet(f"{out}/points")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.operators import dataset
-from pixelfold.session import fresh_dir, read_table, table_path
+from pixelfold.session import fresh_dir, read_table, table_path, write_tables
 from pixelfold.sources.features import read_features
 
 # Folder of the collection's labelled images, as its paths appear in the listing.
@@ -74,11 +74,13 @@ def prepare_classifier_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     prepared = split_rows(spark, base_dir).drop("seed")
     out = fresh_dir(spark, "dataset")
     prepared.write.partitionBy("split").parquet(f"{out}/splits")
-    for name in ("train", "val", "test"):
-        spark.read.parquet(f"{out}/splits").filter(F.col("split") == name).drop("split").write.parquet(f"{out}/{name}")
-    dataset.class_distribution(features).write.parquet(f"{out}/class_distribution")
-    stored = spark.read.parquet(f"{out}/splits").withColumn("seed", F.lit(DEFAULT_SEED))
-    dataset.preparation_funnel(features, stored).write.parquet(f"{out}/preparation_funnel")
+    stored = spark.read.parquet(f"{out}/splits")
+    tables = {f"{out}/{name}": stored.filter(F.col("split") == name).drop("split") for name in ("train", "val", "test")}
+    tables[f"{out}/class_distribution"] = dataset.class_distribution(features)
+    tables[f"{out}/preparation_funnel"] = dataset.preparation_funnel(
+        features, stored.withColumn("seed", F.lit(DEFAULT_SEED))
+    )
+    write_tables(tables)
     return spark.read.parquet(f"{out}/splits").select("photo_id", "semantic_bucket", "label", "split")
 
 

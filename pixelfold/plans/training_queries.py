@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators import dataset, metrics
 from pixelfold.plans.dataset_queries import PREPARED_SQL_CTES, split_rows
-from pixelfold.session import fresh_dir, read_table
+from pixelfold.session import fresh_dir, read_table, write_tables
 
 
 def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,8 +106,13 @@ def evaluate_photo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     summary = spark.read.schema(summary.schema).json(f"{out}/summary")
     at_best = best.select("run_id", F.col("best_epoch").alias("epoch"))
     test_rows = rows.filter(F.col("split") == "test").join(at_best, ["run_id", "epoch"], "left_semi")
-    metrics.classification_report(test_rows).write.json(f"{out}/classification_report")
-    metrics.confusion_matrix(test_rows).write.json(f"{out}/confusion_matrix")
+    write_tables(
+        {
+            f"{out}/classification_report": metrics.classification_report(test_rows),
+            f"{out}/confusion_matrix": metrics.confusion_matrix(test_rows),
+        },
+        fmt="json",
+    )
     return summary
 
 

@@ -41,3 +41,19 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique output folder under the work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_tables(tables: dict, fmt: str = "parquet", parallelism: int = 4) -> None:
+    """Write independent DataFrames (``{path: df}``) as concurrent Spark jobs.
+
+    Small report tables finish faster side by side than one after another;
+    each path must be new.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        path, df = item
+        getattr(df.write, fmt)(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(write, tables.items()))
