@@ -14,11 +14,19 @@ def read_features(spark: SparkSession, path: str, fmt: str = "parquet", quaranti
     Rows without a ``photo_id`` are written to ``quarantine`` (when given) and
     left out of the result; all other rows are returned once per occurrence.
     """
-    reader = spark.read.schema(FEATURES_SCHEMA)
     if fmt == "parquet":
-        df = reader.parquet(path)
+        df = spark.read.schema(FEATURES_SCHEMA).parquet(path)
     elif fmt == "csv":
-        df = reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # CSV columns are matched by header name, not position: read them as
+        # text and cast each declared column; absent columns become null.
+        raw = spark.read.option("header", True).csv(path)
+        present = set(raw.columns)
+        df = raw.select(
+            *[
+                (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in FEATURES_SCHEMA.fields
+            ]
+        )
     else:
         raise ValueError(f"unsupported feature format: {fmt}")
     if quarantine is not None:

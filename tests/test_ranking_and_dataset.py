@@ -159,3 +159,21 @@ def test_image_name_truncates_to_a_whole_number(spark):
 
     df = spark.createDataFrame([(7.0,), (12.9,)], "p double")
     assert [r[0] for r in df.select(image_name(F.col("p"))).collect()] == ["im7.jpg", "im12.jpg"]
+
+
+def test_feature_csv_is_read_by_column_name(spark, scratch):
+    import os
+
+    from pixelfold.sources.features import read_features
+
+    path = os.path.join(scratch, "features.csv")
+    with open(path, "w") as fh:
+        fh.write("extra,semantic_bucket,brightness,photo_id\n")
+        fh.write("x,food,0.5,7\n")
+        fh.write("y,animals,oops,\n")
+        fh.write("z,Food,0.25,8\n")
+    quarantine = os.path.join(scratch, "quarantine")
+    rows = read_features(spark, path, fmt="csv", quarantine=quarantine).collect()
+    got = sorted((r.photo_id, r.semantic_bucket, r.brightness, r.n_faces) for r in rows)
+    assert got == [(7, "food", 0.5, None), (8, "Food", 0.25, None)]
+    assert spark.read.parquet(quarantine).count() == 1
