@@ -1,6 +1,6 @@
 """Property tests: the header reader never raises, whatever the bytes."""
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pixelfold.functions.imagebytes import RECORD_FIELDS, extract_record
@@ -35,3 +35,25 @@ def test_corrupted_exif_never_raises(flips):
         data[pos] = value
     assert len(extract_record(bytes(data))) == len(RECORD_FIELDS)
     decode_image(bytes(data))
+
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.integers(min_value=0, max_value=3), min_size=1, max_size=300),
+    st.integers(min_value=1, max_value=3),
+    st.integers(min_value=1, max_value=7),
+)
+def test_exact_rank_equals_one_window(spark, groups, prefix_len, parts):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from pixelfold.operators.ranking import exact_rank
+
+    df = spark.createDataFrame(list(enumerate(groups)), "id long, g int").withColumn(
+        "k", F.md5(F.col("id").cast("string"))
+    )
+    ranked = exact_rank(df.repartition(parts), ["g"], "k", ["id"], prefix_len=prefix_len)
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("k", "id")))
+    assert ranked.join(want, ["g", "id"]).filter(F.col("_rank") != F.col("want")).count() == 0
+    assert ranked.count() == len(groups)
