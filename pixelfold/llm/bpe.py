@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ LETTER, NUMBER, SPACE, OTHER, UNKNOWN = range(5)
 _CONTROL_SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x85)
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 _APOSTROPHE = 39
-_TEXT_CHUNK = 4 << 20
+_TEXT_CHUNK = 2 << 20
 _classes: np.ndarray | None = None
 _loaded: dict[int, Bpe] = {}
 
@@ -140,13 +141,6 @@ class WordIds:
         self.ids = np.concatenate([self.ids, ids.astype(np.uint16)])
 
 
-def ragged(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Indices begin[i] .. begin[i] + length[i] - 1 for every i, one after another."""
-    ends = np.cumsum(length, dtype=np.int64)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(begin - (ends - length), length) + np.arange(total)
-
-
 class Bpe:
     """A byte-level BPE vocabulary of at most 65,536 pieces, with the words encoded so far."""
 
@@ -208,7 +202,7 @@ class Bpe:
                 index, _ = self.known.find(distinct)
             index = index[codes]
             length = self.known.length[index]
-            ids = self.known.ids[ragged(self.known.begin[index], length)]
+            ids = self.known.ids[tb.ragged(self.known.begin[index], length)]
             cuts = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])[np.searchsorted(starts, at)]
             special_rows = set(whole.tolist())
             for row in range(b - a):
@@ -234,7 +228,7 @@ class Bpe:
     def decode(self, ids: np.ndarray) -> str:
         """Join ids with their pieces; bytes that aren't UTF-8 become replacement characters."""
         begin, length, data = self.pieces()
-        return data[ragged(begin[ids], length[ids])].tobytes().decode("utf-8", "replace")
+        return data[tb.ragged(begin[ids], length[ids])].tobytes().decode("utf-8", "replace")
 
 
 def load(definition: str) -> Bpe:
@@ -285,7 +279,7 @@ def word_table(docs: DataFrame, vocabulary: str | None = None, max_words: int =
         docs.select("text").mapInArrow(count, "h long, word string, n long")
         .groupBy("h").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
         .where("n > 1")
-    ).persist()
+    ).persist(StorageLevel.DISK_ONLY)
     # Powers of sqrt(2) as bounds: a few hundred rows whatever the corpus.
     by_size = counted.groupBy(F.floor(2 * F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
     least, total = None, 0
@@ -303,9 +297,11 @@ def word_table(docs: DataFrame, vocabulary: str | None = None, max_words: int =
     return [keys, length, np.frombuffer(b"".join(ids.to_pylist()), np.uint16)]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None, max_words: int = 1 << 19) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str | None = None, max_words: int = 1 << 19, decoded: bool = False) -> DataFrame:
     """Add ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` to every row.
 
+    With ``decoded``, the text that the ids stand for takes the place of ``text``.
+
     Words missing from the broadcast word table, most of which occur once, are
     encoded by the task that meets them. A null or empty text has no ids.
     """
@@ -316,10 +312,15 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, max_words: int
     def encode(texts: pa.Array) -> list[pa.Array]:
         bpe = load(definition.value)
         bpe.known.start_with(table.value)
-        found = [ids.astype("<u4") for _, ids in bpe.encode(texts)]
-        return [pa.array([x.tobytes() for x in found], pa.binary()), pa.array([len(x) for x in found], pa.int64())]
-
-    return annotate(docs, "ids binary, n_tokens long", encode)
+        raw, count, back = [], [], []
+        for _, ids in bpe.encode(texts):
+            raw.append(ids.astype("<u4").tobytes())
+            count.append(len(ids))
+            if decoded:
+                back.append(bpe.decode(ids))
+        return [pa.array(raw, pa.binary()), pa.array(count, pa.int64()), *([pa.array(back, pa.string())] if decoded else [])]
+
+    return annotate(docs, "ids binary, n_tokens long" + ", text string" * decoded, encode)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str | None = None, keep: list[str] | None = None) -> DataFrame:

@@ -32,9 +32,8 @@ def write_and_read_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encode_and_decode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode all documents with byte-level BPE and decode them again, with digests of both."""
-    encoded = bpe.encode_texts(_documents(spark, base_dir)).drop("text").withColumn("ids_sha256", F.sha2("ids", 256))
-    decoded = bpe.decode_ids(encoded, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", _text_digest("decoded").alias("decoded_sha256"))
+    encoded = bpe.encode_texts(_documents(spark, base_dir), decoded=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), _text_digest("text").alias("decoded_sha256"))
 
 
 def drop_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
+# Rows whose results are held at once; Spark's own batches have up to 10,000.
+SLICE_ROWS = 1024
+
+
 def annotate(
     docs: DataFrame,
     fields: str,
@@ -28,7 +32,7 @@ def annotate(
     schema = StructType([StructField(f.name, f.dataType, True) for f in docs.select(*map(quoted, kept)).schema] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS)):
             columns = [*batch.columns[len(inputs) :], *compute(*batch.columns[: len(inputs)])]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema])
 

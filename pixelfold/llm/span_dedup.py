@@ -2,19 +2,20 @@
 
 The corpus is a de Bruijn graph whose edges are windows of ``window`` words.
 Consecutive windows with the same anchor (their smallest hash of a few words)
-form a path. Paths with equal anchors meet in Spark joins:
+form a path. Paths with equal words are compacted to one row that
+knows the first place they occur at; every other place of the path goes. Paths
+that share an anchor but not all words are where the graph branches: Spark
+joins compare their windows one by one.
 
-- if all paths of an anchor hold the same words, the path doesn't branch and
-  is handled as one row: its first occurrence stays;
-- where they differ, the windows of each distinct path are compared one by one.
-
-Every removal is traced back to document, word position and length.
+Documents then look up their own first places, so each removal is checked
+against document and word position.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,13 @@ def _paths(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int):
     return words, edges, first, starts, np.append(starts[1:], len(edges))[: len(starts)], least[starts]
 
 
+def _positions(lists: pa.Array, a: int, b: int, offsets: np.ndarray) -> np.ndarray:
+    """Word positions in rows a to b, given within each text, as positions in the chunk."""
+    own = lists.slice(a, b - a)
+    sizes = own.value_lengths().fill_null(0).to_numpy()
+    return own.flatten().to_numpy() + np.repeat(offsets[:-1], sizes)
+
+
 def drop_repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, filter_bits: int = 1 << 28) -> DataFrame:
     """Remove every word covered by a ``window``-word sequence that also starts earlier.
 
@@ -56,34 +64,29 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, filt
     unrepeated paths the shuffle. The result doesn't depend on it.
     """
     spark = docs.sparkSession
-    anchors_of = lambda column: [_paths(data, offsets, window, anchor)[-1] for _, _, data, offsets in tb.chunks(column, 8 << 20)]
+    anchors_of = lambda column: [_paths(data, offsets, window, anchor)[-1] for _, _, data, offsets in tb.chunks(column, 2 << 20)]
     repeats = spark.sparkContext.broadcast(repeat_filter(docs, anchors_of, filter_bits))
 
     def paths(batches):
         for batch in batches:
-            ids, marks = batch.column(1), batch.column(2)
-            for a, _, data, offsets in tb.chunks(batch.column(0)):
+            for a, b, data, offsets in tb.chunks(batch.column(0), 2 << 20):
                 words, edges, first, starts, ends, least = _paths(data, offsets, window, anchor)
                 hit = suspected(repeats.value, least)
-                starts, ends = starts[hit], ends[hit]
-                content = tb.span_hashes(edges, starts, ends)
+                starts, ends, least = starts[hit], ends[hit], least[hit]
                 row = np.searchsorted(words.offsets, first[starts], side="right") - 1
-                # Equal paths have equal windows: the first of a chunk carries them for the others.
-                carries = np.zeros(len(hit), bool)
-                carries[np.unique(content, return_index=True)[1]] = True
-                cuts = np.concatenate([[0], np.cumsum(np.where(carries, 8 * (ends - starts), 0))]).astype(np.int32)
-                raw = edges[np.concatenate([np.arange(i, j) for i, j in zip(starts[carries], ends[carries])] or [np.zeros(0, int)])].tobytes()
-                held = pa.Array.from_buffers(pa.binary(), len(hit), [pa.py_buffer(np.packbits(carries, bitorder="little").tobytes()), pa.py_buffer(cuts), pa.py_buffer(raw)])
-                columns = [
-                    pa.array(least[hit].view(np.int64)),
-                    pa.array(content.view(np.int64)),
-                    ids.take(pa.array(a + row)),
-                    marks.take(pa.array(a + row)),
-                    pa.array((first[starts] - words.offsets[row]).astype(np.int32)),
-                    pa.array((ends - starts).astype(np.int32)),
-                    held,
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "mark", "start", "n", "edges"])
+                start = first[starts] - words.offsets[row]
+                # Equal paths of a chunk are one row, for the earliest of them.
+                order = pc.sort_indices(batch.slice(a, b - a).select(["id", "mark"]), sort_keys=[("id", "ascending"), ("mark", "ascending")], null_placement="at_start")
+                rank = np.empty(b - a, np.int64)
+                rank[order.to_numpy()] = np.arange(b - a)
+                content = tb.span_hashes(edges, starts, ends)
+                order = np.lexsort((start, rank[row], content))
+                keep = order[np.diff(content[order], prepend=content[order[:1]] + np.uint64(1)) != 0]
+                starts, ends, at = starts[keep], ends[keep], pa.array(a + row[keep])
+                cuts = np.concatenate([[0], np.cumsum(8 * (ends - starts))]).astype(np.int32)
+                held = pa.Array.from_buffers(pa.binary(), len(keep), [None, pa.py_buffer(cuts), pa.py_buffer(edges[tb.ragged(starts, ends - starts)].tobytes())])
+                columns = [pa.array(least[keep].view(np.int64)), pa.array(content[keep].view(np.int64)), batch.column(1).take(at), batch.column(2).take(at), pa.array(start[keep].astype(np.int32)), held]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "mark", "start", "edges"])
 
     def unpack(batches):
         for batch in batches:
@@ -96,36 +99,40 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, filt
             yield pa.RecordBatch.from_arrays([pa.array(edges), batch.column(0).take(index), batch.column(1).take(index), pa.array(start.astype(np.int32))], ["edge", "id", "mark", "start"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    marked = docs.select("text", F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"))
-    folder = fresh_dir(spark, "repeated-paths")
-    marked.mapInArrow(paths, f"anchor long, content long, id {id_type}, mark long, start int, n int, edges binary").write.parquet(folder)
-    found = spark.read.parquet(folder)
+    marked = docs.select("text", F.col("doc_id").alias("id"), F.hash("text").alias("mark"))
     place = F.struct("id", "mark", "start")
-
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("seen"), (F.min("content") != F.max("content")).alias("branches")).where("seen > 1")
-    contents = found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("seen"))
-    later = found.join(contents.where("seen > 1").select("content", "anchor", "first"), ["anchor", "content"]).where(~place.eqNullSafe(F.col("first"))).select("id", "mark", "start", "n")
-
-    branching = found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.first("edges", ignorenulls=True).alias("edges")).join(anchors.where("branches").select("anchor"), "anchor")
-    edges = branching.select("first.id", "first.mark", "first.start", "edges").mapInArrow(unpack, f"edge long, id {id_type}, mark long, start int")
-    firsts = edges.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("seen")).where("seen > 1")
-    single = edges.join(firsts, "edge").where(~place.eqNullSafe(F.col("first"))).select("id", "mark", "start", F.lit(1).alias("n"))
-
-    spans = later.union(single).groupBy("id", "mark").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes"))
+    folder = fresh_dir(spark, "repeated-paths")
+    (
+        marked.mapInArrow(paths, f"anchor long, content long, id {id_type}, mark int, start int, edges binary")
+        .groupBy("content").agg(F.min(place).alias("place"), F.first("anchor").alias("anchor"), F.first("edges").alias("edges"))
+        .select("anchor", "place.*", "edges").write.parquet(folder)
+    )
+    compact = spark.read.parquet(folder)
+    branching = compact.groupBy("anchor").count().where("count > 1").select("anchor")
+    edges = compact.join(branching, "anchor").select("id", "mark", "start", "edges").mapInArrow(unpack, f"edge long, id {id_type}, mark int, start int")
+    firsts = edges.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("seen")).where("seen > 1").select("edge", "first")
+    later = edges.join(firsts, "edge").where(~place.eqNullSafe(F.col("first"))).select("id", "mark", "start", F.lit(True).alias("later"))
+    places = compact.select("id", "mark", "start", F.lit(False).alias("later")).union(later)
+    places = places.groupBy("id", "mark").agg(
+        F.collect_list(F.when(~F.col("later"), F.col("start"))).alias("firsts"), F.collect_list(F.when(F.col("later"), F.col("start"))).alias("later")
+    )
     old = [c for c in docs.columns if c.lower() not in ("text", "n_words", "n_removed")]
-    left = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_mark"), "text", F.struct(*old).alias("_row"))
-    joined = left.join(spans, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark")), "left")
+    left = docs.select(F.col("doc_id").alias("_id"), F.hash("text").alias("_mark"), "text", F.struct(*old).alias("_row"))
+    joined = left.join(places, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark")), "left")
 
-    def cut(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> list[pa.Array]:
+    def cut(texts: pa.Array, firsts: pa.Array, later: pa.Array) -> list[pa.Array]:
         kept, total, gone = [], [], []
         for a, b, data, offsets in tb.chunks(texts):
-            words = tb.Words(data, offsets)
+            words, _, first, starts, ends, least = _paths(data, offsets, window, anchor)
+            hit = suspected(repeats.value, least)
+            begin, size = first[starts[hit]], (ends - starts)[hit]
+            own = [_positions(x, a, b, words.offsets) for x in (firsts, later)]
+            again = ~np.isin(begin, own[0])
             covered = np.zeros(len(words) + 1, np.int64)
-            for row in range(a, b):
-                if starts[row].is_valid:
-                    begin = words.offsets[row - a] + starts[row].values.to_numpy()
-                    np.add.at(covered, begin, 1)
-                    np.add.at(covered, begin + sizes[row].values.to_numpy() + window - 1, -1)
+            np.add.at(covered, begin[again], 1)
+            np.add.at(covered, begin[again] + size[again] + window - 1, -1)
+            np.add.at(covered, own[1], 1)
+            np.add.at(covered, own[1] + window, -1)
             stay = np.cumsum(covered[:-1]) == 0
             out, cuts = words.joined(stay)
             kept += [out[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
@@ -134,5 +141,5 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, filt
         empty = [np.zeros(0, np.int64)]
         return [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(np.concatenate(total or empty)), pa.array(np.concatenate(gone or empty))]
 
-    done = annotate(joined, "text string, n_words long, n_removed long", cut, ["_row"], ("text", "starts", "sizes"))
+    done = annotate(joined, "text string, n_words long, n_removed long", cut, ["_row"], ("text", "firsts", "later"))
     return done.select(*(F.col("_row")[c].alias(c) for c in old), "text", "n_words", "n_removed")

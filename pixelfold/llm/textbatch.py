@@ -32,22 +32,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
 _BASE = 0x2545F4914F6CDD1D
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_powers: list[np.ndarray] = []
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, for at least n positions."""
-    size = 1 << max(12, int(n).bit_length())
-    if size not in _powers:
-        if len(_powers) > 24:
-            _powers.clear()
-        tables = []
+    if not _powers or len(_powers[0]) < n:
+        size = 1 << max(12, int(n).bit_length())
+        _powers.clear()
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             steps = np.full(size, base, dtype=np.uint64)
             steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers[size] = tuple(tables)
-    return _powers[size]
+            _powers.append(np.multiply.accumulate(steps))
+    return _powers
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -136,6 +133,13 @@ def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return span_hashes(_BYTE_VALUES[data], starts, ends)
 
 
+def ragged(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Indices begin[i] .. begin[i] + length[i] - 1 for every i, one after another."""
+    ends = np.cumsum(length, dtype=np.int64)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.repeat(begin - (ends - length), length) + np.arange(total)
+
+
 def windows(hashes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of k consecutive words within a text: (first word's index, hash)."""
     counts = np.maximum(np.diff(offsets) - k + 1, 0)
