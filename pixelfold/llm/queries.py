@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm import bpe, line_dedup, span_dedup, token_files
+from pixelfold.llm import bpe, line_dedup, quality_model, span_dedup, token_files, toxicity
 from pixelfold.session import fresh_dir, read_table
 
 
@@ -40,3 +40,31 @@ def drop_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the passages of 20 words and more that occur earlier in the corpus."""
     kept = span_dedup.drop_repeated_spans(_documents(spark, base_dir))
     return kept.select("doc_id", "n_words", "n_removed", _text_digest("text").alias("kept_sha256"))
+
+
+def score_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    docs = _documents(spark, base_dir)
+    model = quality_model.train(docs.join(labels.where(~held_out), "doc_id"))
+    scored = quality_model.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+# English words that mark two kinds of abuse; they split the toxic label into categories for training.
+INSULTS = ("idiot", "moron", "loser", "clown", "scum", "fool", "imbecile", "jerk")
+CONTEMPT = ("trash", "garbage", "worthless", "pathetic", "disgusting", "stupid", "vile", "useless")
+
+
+def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document: chained probabilities of insult, contempt and toxicity, and the verdict."""
+    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
+    docs = _documents(spark, base_dir)
+    says = {name: F.lower("text").rlike(rf"\b({'|'.join(words)})\b") for name, words in (("insult", INSULTS), ("contempt", CONTEMPT))}
+    named = says["insult"] | says["contempt"]
+    # Toxic texts without any of the words, such as those in other languages, are of unknown kind.
+    kinds = {name: F.when(F.col("toxic") == 0, 0).when(named, says[name].cast("int")) for name in says}
+    chain = toxicity.train(docs.join(labels, "doc_id").withColumns(kinds), ("insult", "contempt", "toxic"))
+    scored = toxicity.score(docs, chain)
+    return scored.select("doc_id", "insult", "contempt", F.col("toxic").alias("score"), (F.col("toxic") >= 0.5).cast("int").alias("toxic"))
