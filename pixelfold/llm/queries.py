@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm import bpe, line_dedup, quality_model, span_dedup, token_files, toxicity
+from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, quality_model, span_dedup, token_files, toxicity
 from pixelfold.session import fresh_dir, read_table
 
 
@@ -68,3 +68,21 @@ def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     chain = toxicity.train(docs.join(labels, "doc_id").withColumns(kinds), ("insult", "contempt", "toxic"))
     scored = toxicity.score(docs, chain)
     return scored.select("doc_id", "insult", "contempt", F.col("toxic").alias("score"), (F.col("toxic") >= 0.5).cast("int").alias("toxic"))
+
+
+def check_tokeniser_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word statistics of every document, and whether a public vocabulary fits it as usual for its language."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "lang", "text")
+    checked = fertility.apply_rules(fertility.measure(docs).drop("text"), "lang")
+    return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *fertility.MEASURES)
+
+
+def scan_document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences named in every document, with the licence sentences found."""
+    return licences.scan_licences(_documents(spark, base_dir)).select("doc_id", "licences", "licence_sentences")
+
+
+def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    found = decontaminate.find_benchmark_items(_documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "score")

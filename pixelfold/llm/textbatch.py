@@ -146,3 +146,16 @@ def windows(hashes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray
     begin = np.concatenate([[0], np.cumsum(counts)])
     first = np.arange(begin[-1]) + np.repeat(offsets[:-1] - begin[:-1], counts)
     return first, span_hashes(hashes, first, first + k)
+
+
+def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words' letters and digits, and each text's first term; words of marks alone are left out.
+
+    Expects text in lower case, so that "Word," and "WORD!!" are one term.
+    """
+    words = Words(data, offsets)
+    letters = np.flatnonzero(((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)) | (data >= 128))
+    begin, end = np.searchsorted(letters, words.starts), np.searchsorted(letters, words.ends)
+    solid = end > begin
+    hashes = byte_hashes(data[letters], begin[solid], end[solid])
+    return hashes, np.concatenate([[0], np.cumsum(solid)])[words.offsets]
