@@ -332,3 +332,9 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None, keep: list[str
         return [pa.array([bpe.decode(np.frombuffer(x or b"", "<u4")) for x in ids.to_pylist()], pa.string())]
 
     return annotate(encoded, "decoded string", decode, keep, ("ids",))
+
+
+def checked_round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Encode and decode every text; add ``ids``, ``n_tokens`` and SHA-256 digests of the ids and the decoded text."""
+    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)}
+    return encode_texts(docs, vocabulary, decoded=True).withColumns(digests)

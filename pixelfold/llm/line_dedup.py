@@ -57,7 +57,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
     spark = docs.sparkSession
-    repeats = spark.sparkContext.broadcast(repeat_filter(docs, _hashes_by_document, filter_bits))
+    repeats = spark.sparkContext.broadcast(repeat_filter(docs.select("text"), _hashes_by_document, filter_bits))
 
     def suspects(batches):
         for batch in batches:

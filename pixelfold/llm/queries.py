@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, quality_model, span_dedup, token_files, toxicity
+from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, quality_model, shingle_join, span_dedup, token_files, toxicity
 from pixelfold.session import fresh_dir, read_table
 
 
@@ -32,8 +32,7 @@ def write_and_read_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encode_and_decode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode all documents with byte-level BPE and decode them again, with digests of both."""
-    encoded = bpe.encode_texts(_documents(spark, base_dir), decoded=True)
-    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), _text_digest("text").alias("decoded_sha256"))
+    return bpe.checked_round_trip(_documents(spark, base_dir)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def drop_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,3 +85,8 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     found = decontaminate.find_benchmark_items(_documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
     return found.select("doc_id", "item_id", "score")
+
+
+def link_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 % or more common four-word shingles."""
+    return shingle_join.similar_documents(_documents(spark, base_dir), size=4, percent=85).select("doc_id", "n_shingles", "component_id")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 SEGMENTS = 64
 
 
-def repeat_filter(docs: DataFrame, hashes: Callable[[pa.Array], list[np.ndarray]], bits: int) -> np.ndarray:
-    """Packed bits of the second filter over ``hashes(texts)`` of all rows; ``bits`` is a power of two."""
+def repeat_filter(column: DataFrame, hashes: Callable[[pa.Array], list[np.ndarray]], bits: int) -> np.ndarray:
+    """Packed bits of the second filter over ``hashes(values)`` of a one-column table; ``bits`` is a power of two."""
     width = bits // SEGMENTS
 
     def positions(batches):
@@ -45,7 +45,7 @@ def repeat_filter(docs: DataFrame, hashes: Callable[[pa.Array], list[np.ndarray]
         for s, (_, twice) in filters.items():
             yield pa.RecordBatch.from_pydict({"s": pa.array([s], pa.int32()), "bits": [np.packbits(twice, bitorder="little").tobytes()]})
 
-    merged = docs.select("text").mapInArrow(positions, "s int, seen binary, again binary").repartition("s").mapInArrow(merge, "s int, bits binary")
+    merged = column.mapInArrow(positions, "s int, seen binary, again binary").repartition("s").mapInArrow(merge, "s int, bits binary")
     out = np.zeros((SEGMENTS, width // 8), np.uint8)
     for r in merged.collect():
         out[r.s] = np.frombuffer(r.bits, np.uint8)

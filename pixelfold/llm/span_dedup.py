@@ -65,7 +65,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, filt
     """
     spark = docs.sparkSession
     anchors_of = lambda column: [_paths(data, offsets, window, anchor)[-1] for _, _, data, offsets in tb.chunks(column, 2 << 20)]
-    repeats = spark.sparkContext.broadcast(repeat_filter(docs, anchors_of, filter_bits))
+    repeats = spark.sparkContext.broadcast(repeat_filter(docs.select("text"), anchors_of, filter_bits))
 
     def paths(batches):
         for batch in batches:
