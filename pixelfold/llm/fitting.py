@@ -20,13 +20,13 @@ def fit(
     rate: float = 0.02,
     decay: float = 1e-4,
     seed: int = 7,
-    batch: int = 128,
 ) -> np.ndarray:
     """Minimise log loss with Adam; returns width x (1 + rank): weights, then factors.
 
     ``columns`` and ``values`` hold each row's non-zero features, and ``bias``
     is the column that is 1 in every row. Labels of one class, or none, give a
-    constant model for that class, or for 0.5.
+    constant model for that class, or for 0.5. Few rows make smaller batches,
+    so that they still get enough steps.
     """
     random = np.random.default_rng(seed)
     parameters = np.zeros((width, 1 + rank))
@@ -34,6 +34,7 @@ def fit(
         parameters[bias, 0] = 0 if not len(labels) else 8 if labels[0] else -8
         return parameters
     parameters[:, 1:] = random.normal(0, 0.05, (width, rank))
+    batch = int(np.clip(len(labels) // 32, 4, 128))
     moment, spread, step = np.zeros_like(parameters), np.zeros_like(parameters), 0
     for _ in range(epochs):
         order = random.permutation(len(labels))

@@ -23,6 +23,10 @@ from pixelfold.llm.rows import quoted, row_key
 from pixelfold.session import fresh_dir
 
 
+# Random leaders that a document is compared with at most before groups are formed; later steps find all other links.
+LEADERS = 40
+
+
 def _sets(column: pa.Array, size: int):
     """By row: the sorted distinct shingle hashes; texts shorter than a shingle are one as a whole."""
     for _, b, data, offsets in tb.chunks(column):
@@ -42,35 +46,45 @@ def _shared(n):
     return 1 + n // 16
 
 
-def _prefix(tokens: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    n = len(tokens)
+def _prefix(tokens: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """A set's leading tokens: rare ones first, then by how common they are."""
+    n, (known, level) = len(tokens), common
     length = min(n, n + percent * -n // 100 + _shared(n))
-    late = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens if len(common) else np.zeros(n, bool)
-    return np.concatenate([tokens[~late], tokens[late]])[:length]
+    if len(known):
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        tokens = tokens[np.argsort(np.where(known[at] == tokens, level[at], 0), kind="stable")]
+    return tokens[:length]
 
 
 def _digest(tokens: np.ndarray) -> int:
     return int(tb.span_hashes(tokens, np.array([0]), np.array([len(tokens)])).view(np.int64)[0])
 
 
-def _common_tokens(docs: DataFrame, size: int, most: int) -> np.ndarray:
-    """Shingles that many documents hold, at most ``most`` of them (2 MB by default), sorted."""
+def _common_tokens(docs: DataFrame, size: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents hold, sorted, and how common each is; ``most`` at most (9 MB by default)."""
 
     def count(batches):
         for batch in batches:
             found = [t[: 1 + len(t) // 5] for t in _sets(batch.column(0), size)]
             tokens, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[n > 2].view(np.int64)), pa.array(n[n > 2])], ["token", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
 
     counted = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    found = counted.where("n >= 20").orderBy(F.desc("n"), "token").limit(most).select("token").toArrow()
-    return np.sort(found["token"].to_numpy().view(np.uint64))
+    found = counted.where("n >= 4").orderBy(F.desc("n"), "token").limit(most).toArrow()
+    tokens = found["token"].to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], np.log2(found["n"].to_numpy()[order]).astype(np.uint8)
 
 
 def _similar_size(a: Column, b: Column, percent: int) -> Column:
     return (100 * a >= percent * b) & (100 * b >= percent * a)
 
 
+def _room(room: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of a and b tokens can be similar if only ``room`` tokens of one occur in any other set."""
+    return (100 + percent) * room >= percent * (a + b)
+
+
 def _verify(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set digests whose similarity reaches the threshold."""
     spark = docs.sparkSession
@@ -103,7 +117,7 @@ def _verify(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
     return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long").checkpoint()
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_common: int = 1 << 18) -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_common: int = 1 << 20) -> DataFrame:
     """Component of every document under links of at least ``percent`` Jaccard similarity.
 
     Sets are the distinct ``size``-word shingles with A-Z in lower case. Returns
@@ -141,34 +155,49 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_co
         for batch in batches:
             for digest, n, prefix in zip(*(c.to_pylist() for c in batch.columns)):
                 tokens = np.frombuffer(prefix, np.uint64)
-                tokens_shared = tokens[suspected(repeats.value, tokens)]
-                k = len(tokens_shared)
-                if k >= min(_shared(-(-percent * n // 100)), len(tokens)):
-                    alone = (len(tokens) - k) / len(tokens)
-                    columns = [pa.array(tokens_shared.view(np.int64)), pa.array(np.full(k, digest)), pa.array(np.full(k, n)), pa.array(np.full(k, alone))]
-                    yield pa.RecordBatch.from_arrays(columns, ["token", "digest", "n", "alone"])
+                place = suspected(repeats.value, tokens)
+                tokens_shared = tokens[place]
+                k, least = len(tokens_shared), -(-percent * n // 100)
+                room = n - len(tokens) + k
+                if k >= min(_shared(least), len(tokens)) and (100 + percent) * room >= percent * (n + least):
+                    columns = [pa.array(tokens_shared.view(np.int64)), *(pa.array(np.full(k, x)) for x in (digest, n, room)), pa.array(100 * n - (100 + percent) * (place + 1))]
+                    yield pa.RecordBatch.from_arrays(columns, ["token", "digest", "n", "room", "reach"])
 
     folder = fresh_dir(spark, "shared-tokens")
-    distinct.mapInArrow(post, "token long, digest long, n long, alone double").write.parquet(folder)
+    distinct.mapInArrow(post, "token long, digest long, n long, room long, reach long").write.parquet(folder)
     posted = spark.read.parquet(folder)
-    enough = F.col("hits") >= 1 + F.floor(F.ceil(percent * F.col("n") / 100) / 16)
+    needed = 1 + F.floor(F.ceil(percent * F.col("n") / 100) / 16)
+    enough = F.col("hits") >= needed
+    # Sets of n and m tokens that are similar share the needed tokens among the first of each: those whose
+    # reach (100 n less 100 + percent for every place up to the token's) makes up for percent of m.
+    reaches = lambda reach, m: reach + (100 + percent) * needed >= percent * m
 
     # Each token proposes the document with the fewest tokens of its own as leader: the likely original of its copies.
-    leaders = posted.groupBy("token").agg(F.min(F.struct("alone", "digest", "n")).alias("leader"), F.count("*").alias("holders")).where("holders > 1")
-    near = posted.join(leaders, "token").where((F.col("digest") != F.col("leader.digest")) & _similar_size(F.col("n"), F.col("leader.n"), percent))
-    near = near.groupBy("digest", "n", F.col("leader.digest").alias("b")).agg(F.count("*").alias("hits")).where(enough)
-    links = _verify(docs, near.select(F.col("digest").alias("a"), "b"), size, percent)
+    # Tokens of many documents propose another one at random too, which gathers copies whose original is gone.
+    this, own = F.struct("digest", "n", "room", "reach"), 1 - F.col("room") / F.col("n")
+    leaders = posted.groupBy("token").agg(F.min_by(this, F.struct(own, -F.col("room"), "digest")).alias("leader"), F.min_by(this, F.struct(F.floor(20 * own), F.xxhash64("digest", "token"))).alias("other"), F.count("*").alias("holders"))
+    n = F.col("n")
+    fits = lambda x: (F.col("digest") != x.digest) & reaches(F.col("reach"), x.n) & reaches(x.reach, n) & _similar_size(n, x.n, percent) & _room(F.col("room"), n, x.n, percent) & _room(x.room, n, x.n, percent)
+    offered = posted.join(leaders.where("holders > 1"), "token")
+    near = offered.where(fits(F.col("leader"))).groupBy("digest", "n", F.col("leader.digest").alias("b")).agg(F.count("*").alias("hits")).where(enough)
+    some = offered.where((F.col("holders") > 32) & fits(F.col("other"))).groupBy("digest", "n").agg(F.count("*").alias("hits"), F.collect_set("other.digest").alias("others")).where(enough)
+    near = near.select(F.col("digest").alias("a"), "b").union(some.select("digest", F.explode(F.slice("others", 1, LEADERS)))).distinct()
+    links = _verify(docs, near, size, percent)
     grouped = components(links)
 
     # The matrix: for every token the groups whose union holds it, with the sizes of their members.
-    member = posted.join(grouped.withColumnRenamed("node", "digest"), "digest", "left").withColumn("grp", F.coalesce("component", "digest")).drop("component", "alone")
-    matrix = member.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    member = posted.join(grouped.withColumnRenamed("node", "digest"), "digest", "left").withColumn("grp", F.coalesce("component", "digest")).drop("component")
+    matrix = member.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("room").alias("most"), F.max("reach").alias("furthest"))
     mixed = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     matrix = matrix.join(mixed, "token").withColumnRenamed("grp", "other")
-    fits = (F.col("grp") != F.col("other")) & (100 * F.col("high") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("low"))
-    opened = member.join(matrix, "token").where(fits).groupBy("digest", "n", "grp", "other").agg(F.count("*").alias("hits")).where(enough)
-    members = member.select(F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("grp").alias("other")).distinct()
-    pairs = opened.join(members, "other").where(_similar_size(F.col("n"), F.col("nb"), percent))
+    low = F.greatest("low", F.ceil(percent * n / 100))
+    fits = (F.col("grp") != F.col("other")) & (100 * F.col("high") >= percent * n) & (100 * n >= percent * F.col("low"))
+    fits &= _room(F.col("room"), n, low, percent) & _room(F.col("most"), n, low, percent) & reaches(F.col("reach"), low) & reaches(F.col("furthest"), n)
+    opened = member.join(matrix, "token").where(fits).groupBy("digest", "n", "room", "grp", "other").agg(F.count("*").alias("hits")).where(enough)
+    members = member.select(F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("room").alias("room_b"), F.col("grp").alias("other")).distinct()
+    other = F.col("nb")
+    fits = _similar_size(n, other, percent) & _room(F.col("room"), n, other, percent) & _room(F.col("room_b"), n, other, percent)
+    pairs = opened.join(members, "other").where(fits)
     pairs = pairs.select(F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")).distinct()
     links = links.union(_verify(docs, pairs, size, percent))
 
