@@ -31,7 +31,7 @@ class ItemIndex:
         self.ids = ids
         self.parts = [[_terms(p) for p in pair] for pair in parts]
         whole = [_terms(t) for t in texts]
-        sizes = np.array([len(w) for w in whole])
+        sizes = np.array([len(w) for w in whole], np.int64)
         self.longest = int(max(sizes, default=1))
         item = np.repeat(np.arange(len(ids)), sizes)
         self.terms, term = np.unique(np.concatenate([*whole, np.zeros(0, np.uint64)]), return_inverse=True)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, quality_model, shingle_join, span_dedup, token_files, toxicity
+from pixelfold.llm.rows import labelled_sample
 from pixelfold.session import fresh_dir, read_table
 
 
@@ -46,7 +47,7 @@ def score_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     docs = _documents(spark, base_dir)
-    model = quality_model.train(docs.join(labels.where(~held_out), "doc_id"))
+    model = quality_model.train(labelled_sample(docs, labels.where(~held_out)))
     scored = quality_model.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -64,7 +65,7 @@ def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     named = says["insult"] | says["contempt"]
     # Toxic texts without any of the words, such as those in other languages, are of unknown kind.
     kinds = {name: F.when(F.col("toxic") == 0, 0).when(named, says[name].cast("int")) for name in says}
-    chain = toxicity.train(docs.join(labels, "doc_id").withColumns(kinds), ("insult", "contempt", "toxic"))
+    chain = toxicity.train(labelled_sample(docs, labels).withColumns(kinds), ("insult", "contempt", "toxic"))
     scored = toxicity.score(docs, chain)
     return scored.select("doc_id", "insult", "contempt", F.col("toxic").alias("score"), (F.col("toxic") >= 0.5).cast("int").alias("toxic"))
 

@@ -57,3 +57,11 @@ def with_columns(docs: DataFrame, found: DataFrame, key: str) -> DataFrame:
     packed = docs.select(row_key().alias("_k"), *(quoted(c).alias(f"_c{i}") for i, c in enumerate(old)))
     joined = packed.join(found.select(F.col(key).alias("_k"), *(quoted(c).alias(f"_n{i}") for i, c in enumerate(new))), "_k", "left")
     return joined.select(*(F.col(f"_c{i}").alias(c) for i, c in enumerate(old)), *(F.col(f"_n{i}").alias(c) for i, c in enumerate(new)))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Documents joined with at most ``max_rows`` of their labels, those with the smallest hash of doc_id.
+
+    The sample of labels is small enough to be sent to every task, so no text is shuffled.
+    """
+    return docs.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)), "doc_id")
