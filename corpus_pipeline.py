@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.llm import bpe, decontaminate, line_dedup, quality_model, shingle_join
+from pixelfold.llm.rows import labelled_sample
 from pixelfold.session import fresh_dir, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality_model.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.train(labelled_sample(docs.select("doc_id", "text"), labels))
     return quality_model.score(docs, model).where("score >= 0.5").select(docs.columns)
 
 
