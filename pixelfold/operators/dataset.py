@@ -137,7 +137,7 @@ def preparation_funnel(features: DataFrame, split_rows: DataFrame) -> DataFrame:
     """One row of stage counts: read, labelled, verified and per split."""
     read = features.agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(is_known_label(F.col("semantic_bucket"))).alias("labelled"),
+        F.count_if(is_known_label(F.col("semantic_bucket")) & F.col("photo_id").isNotNull()).alias("labelled"),
     )
     splits = split_rows.agg(
         F.count(F.lit(1)).alias("verified"),

@@ -43,6 +43,26 @@ def folder_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- extraction ---------------------------------------------------------
 
 
+def folder_upload_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each folder was first and last written to, and what it holds."""
+    return files.folder_activity(read_table(spark, base_dir, "photo_files"))
+
+
+def duplicate_photo_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copies of photos in other folders and on the backup volume."""
+    return files.duplicate_content(read_table(spark, base_dir, "photo_files").unionByName(read_table(spark, base_dir, "backup_files")))
+
+
+FOLDER_UPLOAD_ACTIVITY_SQL = """
+WITH paths AS (
+  SELECT path, left(path, greatest(length(path) - length(string_split(path, '/')[-1]) - 1, 0)) AS folder,
+         min(modificationTime) AS first, max(modificationTime) AS last,
+         max({'t': modificationTime, 'n': length}).n AS bytes
+  FROM photo_files GROUP BY path)
+SELECT folder, min(first) AS first_upload, max(last) AS last_upload, count(*) AS n_files, sum(bytes)::BIGINT AS bytes
+FROM paths GROUP BY folder"""
+
+
 def build_photo_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract the catalog from the file listing, write it as Parquet, and return it."""
     return catalog_table(spark, base_dir, refresh=True).select(*CATALOG_COLUMNS)

@@ -95,7 +95,7 @@ def attach_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preparation_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dataset.preparation_funnel(_features(spark, base_dir), split_rows(spark, base_dir))
+    return dataset.preparation_funnel(read_table(spark, base_dir, "photo_features"), split_rows(spark, base_dir))
 
 
 def class_balance_by_split(spark: SparkSession, base_dir: str) -> DataFrame:

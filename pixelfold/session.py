@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def table_state(spark: SparkSession, base_dir: str, *names: str) -> tuple:
+    """Number of files, bytes and modification time of tables; it changes when files are added or replaced."""
+    state = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        held = store.getContentSummary(path)
+        state.append((held.getFileCount(), held.getLength(), store.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 

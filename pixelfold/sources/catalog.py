@@ -13,7 +13,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.operators.extract import build_catalog
-from pixelfold.session import fresh_dir, read_table
+from pixelfold.session import fresh_dir, read_table, table_state
 
 _lock = threading.Lock()
 _built: dict = {}
@@ -38,12 +38,12 @@ def materialize_catalog(spark: SparkSession, listing: DataFrame, name: str = "ca
 
 
 def catalog_table(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """The catalog of ``<base_dir>/photo_files.parquet``, built at most once per session.
+    """The catalog of ``<base_dir>/photo_files.parquet``, built once per session and state of the listing.
 
-    Later calls in the same session read the already written table; pass
-    ``refresh=True`` after the listing has changed.
+    Later calls in the same session read the already written table until the
+    listing's files change; ``refresh=True`` builds it anew in any case.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, table_state(spark, base_dir, "photo_files"))
     with _lock:
         path = None if refresh else _built.get(key)
         if path is None:

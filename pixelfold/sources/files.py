@@ -116,6 +116,38 @@ def folder_inventory(listing: DataFrame, n: int = 5) -> DataFrame:
     return counts.join(firsts, "folder").select("folder", "n_files", "first_names")
 
 
+def folder_activity(listing: DataFrame) -> DataFrame:
+    """Per folder: first and last upload, distinct files and the bytes of their newest versions; reads no content."""
+    name_length = F.length(F.substring_index("path", "/", -1))
+    files = listing.groupBy("path").agg(
+        F.min("modificationTime").alias("first"), F.max(F.struct("modificationTime", "length")).alias("newest")
+    )
+    return (
+        files.withColumn("folder", F.left("path", F.length("path") - name_length - 1))
+        .groupBy("folder")
+        .agg(
+            F.min("first").alias("first_upload"),
+            F.max("newest.modificationTime").alias("last_upload"),
+            F.count("*").alias("n_files"),
+            F.sum("newest.length").alias("bytes"),
+        )
+    )
+
+
+def duplicate_content(listing: DataFrame) -> DataFrame:
+    """Image paths whose newest bytes also lie in another folder, with the size of each group of copies.
+
+    Bytes are hashed where they are read; only hashes are shuffled.
+    """
+    w = Window.partitionBy("path").orderBy(*version_order())
+    hashed = with_content_hash(image_rows(listing)).withColumn("content_sha256", F.sha2("content", 256)).drop("content")
+    newest = hashed.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
+    place = F.left("path", F.length("path") - F.length("file_name") - 1)
+    groups = newest.groupBy("content_sha256").agg(F.count("*").alias("n_files"), F.min(place).alias("a"), F.max(place).alias("b"))
+    found = newest.join(groups.where("a != b"), "content_sha256")
+    return found.select("path", "content_sha256", "length", "n_files", (F.col("n_files") * F.col("length")).alias("total_bytes"))
+
+
 def _open_files(batches):
     import os
     from urllib.parse import urlsplit

@@ -15,6 +15,7 @@ CASES = [
     (cq.scan_image_files, cq.SCAN_IMAGE_FILES_SQL),
     (cq.photo_file_names, cq.PHOTO_FILE_NAMES_SQL),
     (cq.folder_inventory, cq.FOLDER_INVENTORY_SQL),
+    (cq.folder_upload_activity, cq.FOLDER_UPLOAD_ACTIVITY_SQL),
     (dq.read_photo_features, dq.READ_PHOTO_FEATURES_SQL),
     (dq.known_label_features, dq.KNOWN_LABEL_FEATURES_SQL),
     (dq.class_distribution, dq.CLASS_DISTRIBUTION_SQL),
