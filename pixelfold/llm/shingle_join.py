@@ -3,7 +3,12 @@
 Similar documents are first gathered in groups, each around a leader. A
 token-group matrix then holds the union of each group's leading tokens. A
 document's tokens found in a group's union bound its overlap with any member,
-so only groups above the bound are opened and compared member by member.
+so only groups above the bound are opened.
+
+In an open group every document is compared with the leader alone. What two
+documents have in common beyond the leader shows in these differences: similar
+documents differ from it in much the same way. The differences are short, so a
+group of thousands of near copies needs few comparisons of whole sets.
 
 Leading tokens come from prefix filtering: sorted by one global order, common
 shingles last, two similar sets must share several of their first tokens.
@@ -23,8 +28,8 @@ from pixelfold.llm.rows import quoted, row_key
 from pixelfold.session import fresh_dir
 
 
-# Random leaders that a document is compared with at most before groups are formed; later steps find all other links.
-LEADERS = 40
+# A group's members differ from its leader in at most this many times as many tokens as similar sets do.
+SPREAD = 5
 
 
 def _sets(column: pa.Array, size: int):
@@ -85,8 +90,11 @@ def _room(room: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 + percent) * room >= percent * (a + b)
 
 
-def _verify(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set digests whose similarity reaches the threshold."""
+def _compare(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Set sizes of pairs (a, b, spread) of digests, and the tokens that only one of the two holds.
+
+    Leaves out pairs with more than ``spread`` times as many such tokens as similar sets may have.
+    """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "candidate-pairs")
     pairs.write.parquet(folder)
@@ -105,16 +113,58 @@ def _verify(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
 
     def compare(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
+            for a, b, spread, x, y in zip(*batch.columns):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                apart, total = np.setxor1d(x, y, assume_unique=True), len(x) + len(y)
+                if (100 + percent) * len(apart) <= spread.as_py() * (100 - percent) * total:
+                    row = {"a": a.as_py(), "b": b.as_py(), "na": len(x), "nb": len(y), "apart": apart.view(np.int64)}
+                    yield pa.RecordBatch.from_pydict({k: pa.array([v]) for k, v in row.items()})
 
     held = docs.select("text").mapInArrow(sets, "d long, tokens binary").dropDuplicates(["d"])
     left, right = (held.select(F.col("d").alias(k), F.col("tokens").alias(f"t{k}")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long").checkpoint()
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "spread", "ta", "tb")
+    return joined.mapInArrow(compare, "a long, b long, na long, nb long, apart array<long>").checkpoint()
+
+
+def _far(percent: int) -> Column:
+    """Whether a document is not similar to its group's leader."""
+    return (100 + percent) * F.size("apart") > (100 - percent) * (F.col("na") + F.col("nb"))
+
+
+def _central_leaders(homes: DataFrame, percent: int) -> DataFrame:
+    """New (a, b) for groups with members unlike their leader: led by the member nearest to what most of them hold."""
+    unlike = homes.groupBy("b").agg(F.count("*").alias("members"), F.max(_far(percent)).alias("any_far")).where("any_far")
+    each = homes.join(unlike, "b").select("b", "a", "members", F.explode("apart").alias("token"))
+    most = each.groupBy("b", "token").agg(F.count("*").alias("holders"), F.first("members").alias("members")).where("2 * holders > members").select("b", "token", F.lit(-1).alias("step"))
+    distance = each.join(most, ["b", "token"], "left").groupBy("b", "a").agg(F.sum(F.coalesce("step", F.lit(1))).alias("distance"))
+    central = distance.where("distance < 0").groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("central"))
+    alone = homes.select(F.col("b").alias("a")).distinct().join(homes.select("a"), "a", "left_anti").select("a", F.col("a").alias("b"))
+    return homes.select("a", "b").union(alone).join(central, "b").where("a != central").select("a", "b", "central")
+
+
+def _pairs_in_groups(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that may be similar, from how documents ``a`` differ from leaders ``b``.
+
+    Leaves out pairs that are both similar to the leader, which connects them.
+    All others share some of their rarest differences: one of the two among the
+    first half of those that similar sets may have, the other among all of them.
+    """
+    far = compared.withColumn("far", _far(percent)).withColumn("n_apart", F.size("apart"))
+    open_groups = far.groupBy("b").agg(F.max("far").alias("any_far")).where("any_far")
+    each = far.join(open_groups, "b", "left_semi").select("b", "a", "na", "nb", "n_apart", "far", "home", F.explode("apart").alias("token"))
+    shared = each.groupBy("b", "token").agg(F.count("*").alias("holders")).where("holders > 1")
+    rare_first = Window.partitionBy("b", "a").orderBy(F.coalesce("holders", F.lit(1)), "token")
+    placed = each.join(shared, ["b", "token"], "left").withColumn("place", F.row_number().over(rare_first) - 1).where("holders > 1")
+
+    place, most = F.col("place"), (100 - percent) * F.col("na")
+    early = (2 * (100 + percent) * place < (100 + percent) * F.col("n_apart") + (100 - percent) * (F.col("na") - F.col("nb"))) & (~F.col("far") | (2 * percent * place <= most))
+    x, y = placed.where(early).alias("x"), placed.where(F.col("far") & (percent * place <= most)).alias("y")
+    left, right = F.col("x.n_apart"), F.col("y.n_apart")
+    in_common = F.least(left - F.col("x.place"), right - F.col("y.place"))
+    fits = (F.col("x.b") == F.col("y.b")) & (F.col("x.token") == F.col("y.token")) & (F.col("x.a") != F.col("y.a"))
+    fits &= (F.col("x.home") | F.col("y.home")) & (~F.col("x.far") | (left <= right))
+    fits &= (100 + percent) * (left + right - 2 * in_common) <= (100 - percent) * (F.col("x.na") + F.col("y.na"))
+    return x.join(y, fits).select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_common: int = 1 << 20) -> DataFrame:
@@ -173,33 +223,32 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_co
     reaches = lambda reach, m: reach + (100 + percent) * needed >= percent * m
 
     # Each token proposes the document with the fewest tokens of its own as leader: the likely original of its copies.
-    # Tokens of many documents propose another one at random too, which gathers copies whose original is gone.
-    this, own = F.struct("digest", "n", "room", "reach"), 1 - F.col("room") / F.col("n")
-    leaders = posted.groupBy("token").agg(F.min_by(this, F.struct(own, -F.col("room"), "digest")).alias("leader"), F.min_by(this, F.struct(F.floor(20 * own), F.xxhash64("digest", "token"))).alias("other"), F.count("*").alias("holders"))
-    n = F.col("n")
-    fits = lambda x: (F.col("digest") != x.digest) & reaches(F.col("reach"), x.n) & reaches(x.reach, n) & _similar_size(n, x.n, percent) & _room(F.col("room"), n, x.n, percent) & _room(x.room, n, x.n, percent)
-    offered = posted.join(leaders.where("holders > 1"), "token")
-    near = offered.where(fits(F.col("leader"))).groupBy("digest", "n", F.col("leader.digest").alias("b")).agg(F.count("*").alias("hits")).where(enough)
-    some = offered.where((F.col("holders") > 32) & fits(F.col("other"))).groupBy("digest", "n").agg(F.count("*").alias("hits"), F.collect_set("other.digest").alias("others")).where(enough)
-    near = near.select(F.col("digest").alias("a"), "b").union(some.select("digest", F.explode(F.slice("others", 1, LEADERS)))).distinct()
-    links = _verify(docs, near, size, percent)
-    grouped = components(links)
+    n, own = F.col("n"), 1 - F.col("room") / F.col("n")
+    leaders = posted.groupBy("token").agg(F.min_by(F.struct("digest", "n"), F.struct(own, -F.col("room"), "digest")).alias("leader"), F.count("*").alias("holders"))
+    offered = posted.join(leaders.where("holders > 1"), "token").where((F.col("digest") != F.col("leader.digest")) & _similar_size(n, F.col("leader.n"), percent))
+    offered = offered.groupBy("digest", "n", F.col("leader.digest").alias("b")).agg(F.count("*").alias("hits")).where(enough)
+    chosen = offered.groupBy(F.col("digest").alias("a")).agg(F.max_by("b", F.struct("hits", "b")).alias("b"))
+    homes = _compare(docs, chosen.withColumn("spread", F.lit(SPREAD)), size, percent)
+    moves = _central_leaders(homes, percent).checkpoint()
+    moved = _compare(docs, moves.select("a", F.col("central").alias("b"), F.lit(SPREAD).alias("spread")), size, percent)
+    homes = homes.join(moves.select("b").distinct(), "b", "left_anti").select(homes.columns).union(moved).withColumn("home", F.lit(True))
 
     # The matrix: for every token the groups whose union holds it, with the sizes of their members.
-    member = posted.join(grouped.withColumnRenamed("node", "digest"), "digest", "left").withColumn("grp", F.coalesce("component", "digest")).drop("component")
+    member = posted.join(homes.select(F.col("a").alias("digest"), F.col("b").alias("leader")), "digest", "left").withColumn("grp", F.coalesce("leader", "digest")).drop("leader")
     matrix = member.groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("room").alias("most"), F.max("reach").alias("furthest"))
     mixed = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1").select("token")
     matrix = matrix.join(mixed, "token").withColumnRenamed("grp", "other")
     low = F.greatest("low", F.ceil(percent * n / 100))
-    fits = (F.col("grp") != F.col("other")) & (100 * F.col("high") >= percent * n) & (100 * n >= percent * F.col("low"))
+    fits = (F.col("grp") != F.col("other")) & (F.col("digest") != F.col("other")) & (100 * F.col("high") >= percent * n) & (100 * n >= percent * F.col("low"))
     fits &= _room(F.col("room"), n, low, percent) & _room(F.col("most"), n, low, percent) & reaches(F.col("reach"), low) & reaches(F.col("furthest"), n)
-    opened = member.join(matrix, "token").where(fits).groupBy("digest", "n", "room", "grp", "other").agg(F.count("*").alias("hits")).where(enough)
-    members = member.select(F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("room").alias("room_b"), F.col("grp").alias("other")).distinct()
-    other = F.col("nb")
-    fits = _similar_size(n, other, percent) & _room(F.col("room"), n, other, percent) & _room(F.col("room_b"), n, other, percent)
-    pairs = opened.join(members, "other").where(fits)
-    pairs = pairs.select(F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")).distinct()
-    links = links.union(_verify(docs, pairs, size, percent))
+    opened = member.join(matrix, "token").where(fits).groupBy("digest", "n", "other").agg(F.count("*").alias("hits")).where(enough)
+
+    # A visitor similar to a member differs from the leader little more than the member does; alone, a leader is the only member.
+    led = homes.select(F.col("b").alias("other"), F.lit(2 + 100 * (SPREAD + 1) // percent).alias("spread")).distinct()
+    visits = opened.join(led, "other", "left").select(F.col("digest").alias("a"), F.col("other").alias("b"), F.coalesce("spread", F.lit(1)).alias("spread"))
+    compared = homes.union(_compare(docs, visits, size, percent).withColumn("home", F.lit(False)))
+    found = _compare(docs, _pairs_in_groups(compared, percent).withColumn("spread", F.lit(1)), size, percent)
+    links = compared.where(~_far(percent)).select("a", "b").union(found.select("a", "b"))
 
     ends = described.join(components(links).withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     names = ends.where("digest is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
