@@ -91,9 +91,9 @@ def extract_gps_position(spark: SparkSession, base_dir: str) -> DataFrame:
     return jpegs.select("path", "lat_dms", "lon_dms", "lat_ref", "lon_ref", "latitude", "longitude")
 
 
-def upsert_photo_catalog(spark: SparkSession, base_dir: str, n_batches: int = 4) -> DataFrame:
-    """Replay the listing into an initially empty catalog in table-order batches; return the catalog."""
-    root = fresh_dir(spark, "catalog-upsert")
+def upsert_photo_catalog(spark: SparkSession, base_dir: str, n_batches: int = 4, root: str | None = None) -> DataFrame:
+    """Merge the listing's new files into the catalog kept at ``root`` (by default a new, empty one); return the catalog."""
+    root = root or fresh_dir(spark, "catalog-upsert")
     return upsert.upsert_in_batches(spark, _listing(spark, base_dir), root, n_batches)
 
 
