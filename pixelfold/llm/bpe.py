@@ -28,7 +28,7 @@ LETTER, NUMBER, SPACE, OTHER, UNKNOWN = range(5)
 _CONTROL_SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x85)
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 _APOSTROPHE = 39
-_TEXT_CHUNK = 2 << 20
+_TEXT_CHUNK = 1 << 19
 _classes: np.ndarray | None = None
 _loaded: dict[int, Bpe] = {}
 
@@ -104,7 +104,7 @@ def split_words(points: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
 class WordIds:
     """Ids by word hash, in sorted arrays; starts anew when it holds too many words."""
 
-    def __init__(self, limit: int = 1 << 21):
+    def __init__(self, limit: int = 1 << 20):
         self.limit = limit
         self.base: list[np.ndarray] | None = None
         self.clear()
