@@ -51,10 +51,14 @@ def _shared(n):
     return 1 + n // 16
 
 
+def _leading(n: int, percent: int) -> int:
+    """How many of a set's n tokens lead it."""
+    return min(n, n + percent * -n // 100 + _shared(n))
+
+
 def _prefix(tokens: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
     """A set's leading tokens: rare ones first, then by how common they are."""
-    n, (known, level) = len(tokens), common
-    length = min(n, n + percent * -n // 100 + _shared(n))
+    length, (known, level) = _leading(len(tokens), percent), common
     if len(known):
         at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
         tokens = tokens[np.argsort(np.where(known[at] == tokens, level[at], 0), kind="stable")]
@@ -65,12 +69,15 @@ def _digest(tokens: np.ndarray) -> int:
     return int(tb.span_hashes(tokens, np.array([0]), np.array([len(tokens)])).view(np.int64)[0])
 
 
-def _common_tokens(docs: DataFrame, size: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents hold, sorted, and how common each is; ``most`` at most (9 MB by default)."""
+def _common_tokens(docs: DataFrame, size: int, percent: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many documents hold, sorted, and how common each is; ``most`` at most (9 MB by default).
+
+    Twice as many tokens of a set are counted as lead it: common ones make room for those that follow.
+    """
 
     def count(batches):
         for batch in batches:
-            found = [t[: 1 + len(t) // 5] for t in _sets(batch.column(0), size)]
+            found = [t[: 2 * _leading(len(t), percent)] for t in _sets(batch.column(0), size)]
             tokens, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
 
@@ -178,7 +185,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_co
     different sets is left out.
     """
     spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(_common_tokens(docs, size, most_common))
+    common = spark.sparkContext.broadcast(_common_tokens(docs, size, percent, most_common))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches):
