@@ -217,8 +217,11 @@ def _report_row(name: str, precision: Column, recall: Column, f1: Column, suppor
     )
 
 
-def training_history(scored: DataFrame) -> DataFrame:
-    """Per (run_id, epoch): train loss and accuracy; validation loss, accuracy and weighted F1."""
+def training_history(scored: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per (run_id, epoch) of ``scores``: train loss and accuracy; validation loss, accuracy and weighted F1.
+
+    ``scored`` holds those scores that belong to prepared photos; a split without any has nulls.
+    """
     m = split_metrics(scored)
 
     def pick(split: str, col: str) -> Column:
@@ -228,7 +231,7 @@ def training_history(scored: DataFrame) -> DataFrame:
         pick("train", "loss"), pick("train", "accuracy"),
         pick("val", "loss"), pick("val", "accuracy"), pick("val", "f1_weighted"),
     )
-    return hist.select(
+    return scores.select("run_id", "epoch").distinct().join(hist, ["run_id", "epoch"], "left").select(
         "run_id",
         "epoch",
         F.col("train_loss"),

@@ -81,26 +81,32 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.classification_report(scored(spark, base_dir))
 
 
-def report_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-epoch history of every run; also written as JSON lines, one folder per run."""
-    history = metrics.training_history(scored(spark, base_dir))
-    out = fresh_dir(spark, "history")
-    history.write.partitionBy("run_id").json(out)
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.training_history(scored(spark, base_dir), _scores(spark, base_dir))
+
+
+def report_training_history(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per-epoch history of every run; also written as JSON lines, one folder per run.
+
+    ``output_dir`` names a new folder for the files; by default they go to one under the work folder.
+    """
+    history = _history(spark, base_dir)
+    history.write.partitionBy("run_id").json(output_dir or fresh_dir(spark, "history"))
     return history
 
 
 def best_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.best_epoch(metrics.training_history(scored(spark, base_dir)))
+    return metrics.best_epoch(_history(spark, base_dir))
 
 
-def evaluate_photo_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+def evaluate_photo_classifier(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run reports at each run's best epoch; the summary, test classification report and
-    confusion matrix are written as JSON under one new output folder."""
-    out = fresh_dir(spark, "evaluation")
+    confusion matrix are written as JSON under ``output_dir``, by default a new folder under the work folder."""
+    out = output_dir or fresh_dir(spark, "evaluation")
     scored(spark, base_dir).write.parquet(f"{out}/scored")
     rows = spark.read.parquet(f"{out}/scored")
     split_m = metrics.split_metrics(rows)
-    best = metrics.best_epoch(metrics.training_history(rows))
+    best = metrics.best_epoch(metrics.training_history(rows, _scores(spark, base_dir)))
     summary = metrics.run_summary(best, split_m, _runs(spark, base_dir))
     summary.write.json(f"{out}/summary")
     summary = spark.read.schema(summary.schema).json(f"{out}/summary")
@@ -176,7 +182,8 @@ history AS (
          max(loss) FILTER (WHERE split = 'val') AS val_loss,
          max(accuracy) FILTER (WHERE split = 'val') AS val_acc,
          max(f1_weighted) FILTER (WHERE split = 'val') AS val_f1
-  FROM split_metrics GROUP BY run_id, epoch
+  FROM (SELECT DISTINCT run_id, epoch FROM photo_scores) LEFT JOIN split_metrics USING (run_id, epoch)
+  GROUP BY run_id, epoch
 )"""
 
 PREDICT_PHOTO_LABELS_SQL = """
