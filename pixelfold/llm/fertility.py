@@ -118,9 +118,10 @@ def apply_rules(measured: DataFrame, group: str, least_rows: int = 50) -> DataFr
     lies within WIDTHS times the usual deviation from its group's median
     (``group`` names a column with the language or script; null is a group of
     its own). Both are taken over all texts of the group that pass the base
-    rules; the deviation is the median distance to the median, but at least 2 %
-    of the measure's scale. Short texts vary more: the band widens with 1 /
-    sqrt(words). Groups with fewer than ``least_rows`` texts have no bands.
+    rules; the deviation is half the distance between the quartiles, and a small
+    floor stands in for it where a group's texts hardly differ. Short texts vary
+    more: the band widens with 1 / sqrt(words). Groups with fewer than
+    ``least_rows`` texts have no bands.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed)
@@ -128,7 +129,7 @@ def apply_rules(measured: DataFrame, group: str, least_rows: int = 50) -> DataFr
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in MEASURES]
     bands = passed.groupBy("_group").agg(F.count("*").alias("_rows"), *quartiles).collect()
     # One row per language or script, of which there are a few hundred.
-    floor = {"chars_per_token": 0.05, "fallback_share": 0.02, "token_entropy": 0.1}
+    floor = {"chars_per_token": 0.0125, "fallback_share": 0.005, "token_entropy": 0.025}
     slack = 1 + F.sqrt(30 / F.greatest("n_words", F.lit(1)))
     kept = F.lit(True)
     for band in bands:

@@ -178,6 +178,18 @@ def test_tokeniser_rules_reject_what_is_unusual_for_the_group(spark):
     assert found[101].n_repeat_words == 45 and all(found[i].base_failed and not found[i].kept for i in (101, 102, 103))
 
 
+def made_up_measures(spark, rows: list[tuple]):
+    """Measured rows of (doc_id, lang, characters per token), alike in all else."""
+    rows = [(i, lang, 400, 0, chars, 0.0, 6.5) for i, lang, chars in rows]
+    return spark.createDataFrame(rows, "doc_id int, lang string, n_words long, n_repeat_words long, chars_per_token double, fallback_share double, token_entropy double")
+
+
+def test_rejection_bands_are_as_narrow_as_the_group(spark):
+    alike = [(i, "en", 2.2 + 0.001 * (i % 100 - 50)) for i in range(200)]
+    found = fertility.apply_rules(made_up_measures(spark, [*alike, (200, "en", 2.05)]), "lang").collect()
+    assert [r.doc_id for r in found if not r.kept] == [200]
+
+
 def test_models_tell_made_up_classes_apart(spark):
     rng = random.Random(4)
     plain = lambda n: [rng.choice(["river", "stone", "light", "field", "under", "green", "house"]) for _ in range(n)]
