@@ -24,11 +24,12 @@ BLOCK_ITEMS = 16
 
 
 class ItemIndex:
-    """Inverted index of benchmark items with a bound per term and block."""
+    """Inverted index of benchmark items with a bound per term and block, for scores from ``threshold``."""
 
-    def __init__(self, ids: list, texts: list[str], k1: float = 1.2, b: float = 0.5, common: float = 0.1):
+    def __init__(self, ids: list, texts: list[str], threshold: float, k1: float = 1.2, b: float = 0.5, common: float = 0.1):
         parts = [_question_and_answer(t) for t in texts]
         self.ids = ids
+        self.threshold = threshold
         self.parts = [[_terms(p) for p in pair] for pair in parts]
         whole = [_terms(t) for t in texts]
         sizes = np.array([len(w) for w in whole], np.int64)
@@ -41,31 +42,33 @@ class ItemIndex:
         rarity = np.log1p((len(ids) - holders + 0.5) / (holders + 0.5))
         impact = rarity[term] * count * (k1 + 1) / (count + k1 * (1 - b + b * sizes[item] / max(1, sizes.mean() if len(sizes) else 1)))
         impact /= np.maximum(np.bincount(item, impact, len(ids)), 1e-9)[item]
-        # Terms of many items aren't looked up for the bounds: each block counts them as if they were all there.
-        self.common = holders > max(1, common * len(ids))
-        shared = np.bincount(item, impact * self.common[term], len(ids))
         self.items = _lists(term, item, impact, len(self.terms))
-        rare = ~self.common[term]
+        # Terms of many items aren't looked up for the bounds: each block counts them as if they were all there.
+        many = holders > max(1, common * len(ids))
         blocks = -(-max(1, len(ids)) // BLOCK_ITEMS)
-        cell, place = np.unique(term[rare] * blocks + item[rare] // BLOCK_ITEMS, return_inverse=True)
+        self.rest = np.zeros(blocks)
+        np.maximum.at(self.rest, np.arange(len(ids)) // BLOCK_ITEMS, np.bincount(item, impact * many[term], len(ids)))
+        # Where such terms could make a hit by themselves, as with repeated items, the block looks up all of its terms.
+        whole = self.rest >= threshold - 1e-6
+        self.rest[whole] = 0
+        listed = ~many[term] | whole[item // BLOCK_ITEMS]
+        cell, place = np.unique(term[listed] * blocks + item[listed] // BLOCK_ITEMS, return_inverse=True)
         highest = np.zeros(len(cell))
-        np.maximum.at(highest, place, impact[rare])
+        np.maximum.at(highest, place, impact[listed])
         self.blocks = _lists(cell // blocks, cell % blocks, highest, len(self.terms))
-        self.rest = np.zeros(blocks)
-        np.maximum.at(self.rest, np.arange(len(ids)) // BLOCK_ITEMS, shared)
 
-    def search(self, passage: np.ndarray, term: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(passage, item, score) of all pairs that reach the threshold, from distinct (passage, term) pairs."""
-        rare = ~self.common[term]
-        key, bound = _sums(self.blocks, passage[rare], term[rare], len(self.rest))
-        alive = bound + self.rest[key % len(self.rest)] >= threshold
+        key, bound = _sums(self.blocks, passage, term, len(self.rest))
+        # The slack covers sums that differ in their last digits by the order of terms.
+        alive = bound + self.rest[key % len(self.rest)] >= self.threshold - 1e-6
         opened = key[alive]
         if not len(opened):
             return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         own = np.isin(passage, opened // len(self.rest))
         key, score = _sums(self.items, passage[own], term[own], len(self.ids))
         at, item = key // len(self.ids), key % len(self.ids)
-        hit = (score >= threshold) & np.isin(at * len(self.rest) + item // BLOCK_ITEMS, opened)
+        hit = (score >= self.threshold) & np.isin(at * len(self.rest) + item // BLOCK_ITEMS, opened)
         return at[hit], item[hit], score[hit]
 
 
@@ -137,7 +140,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
                     known = np.flatnonzero(own.terms[term] == hashes) if len(own.terms) else np.zeros(0, int)
                     later = first[text[known]] + (known - begin[text[known]]) // step
                     pair = np.unique(np.concatenate([later, later - 1]) * len(own.terms) + np.tile(term[known], 2))
-                    found = own.search(pair // len(own.terms), pair % len(own.terms), threshold) if len(pair) else ((), (), ())
+                    found = own.search(pair // len(own.terms), pair % len(own.terms)) if len(pair) else ((), (), ())
                     best: dict[tuple[int, int], float] = {}
                     for passage, item, score in zip(*found):
                         row = int(np.searchsorted(first - 1, passage, side="right")) - 1
@@ -155,7 +158,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
     hits = []
     for block in range(n_blocks):
         rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows]))
+        index = spark.sparkContext.broadcast(ItemIndex([r.item_id for r in rows], [r.text for r in rows], threshold))
         hits.append(texts.mapInArrow(search(index), f"doc_id {id_type}, row_key binary, item_id {item_type}, score double"))
     return reduce(DataFrame.union, hits).groupBy("doc_id", "row_key", "item_id").agg(F.max("score").alias("score"))
 

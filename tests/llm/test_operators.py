@@ -156,6 +156,20 @@ def test_benchmark_items_are_found_in_any_dress(spark):
     assert decontaminate.drop_contaminated(docs, items).count() == 24 - 11
 
 
+def test_repeated_and_templated_benchmark_items_are_found(spark):
+    repeated = "Which river runs past the old stone mill? The slow green one."
+    other = [(i, f"{' '.join(f'w{i}x{k}' for k in range(12))}? y{i} z{i} v{i}.") for i in range(40)]
+    # These differ in one word only, so nearly all their words occur in many items.
+    templated = [(i, f"How many apples are left in the big basket number {i}? There are seven apples left.") for i in range(100, 140)]
+    docs = spark.createDataFrame([(0, f"before it {repeated} after it"), (1, templated[3][1]), (2, "The old mill.")], "doc_id long, text string")
+    for rows in ([(1, repeated), (2, repeated)], [*other, *((i, repeated) for i in range(50, 60))]):
+        found = decontaminate.find_benchmark_items(docs, spark.createDataFrame(rows, "item_id int, text string"))
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, i) for i, text in rows if text == repeated}
+    items = spark.createDataFrame(templated, "item_id int, text string")
+    assert (1, 103) in {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()}
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [0, 2]
+
+
 def test_licences_by_sentence_order(spark):
     texts = [
         'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.',
