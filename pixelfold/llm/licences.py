@@ -56,7 +56,7 @@ RULES = (
 )
 
 # Every known sentence holds one of these, so other text is passed over quickly.
-_HINTS = r"licen[sc]e|permission|redistribut|copyright|rights reserved"
+_HINTS = r"licen[sc]e|permission|redistribut|copyright|endorse|rights[^a-z0-9]+reserved|(released|distributed|available)[^a-z0-9]+under"
 
 
 def _sentences(text: Column) -> Column:

@@ -180,6 +180,30 @@ def test_licences_by_sentence_order(spark):
     assert found[0].licence_sentences == ["apache-2.0", "apache-use"] and found[3].licence_sentences == ["reserved"]
 
 
+LICENCE_SENTENCES = {
+    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "apache-use": "You may not use this file except in compliance with the License.",
+    "mit": "Released under the MIT License.",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies of the Software.",
+    "gpl-2.0": "This program is distributed under the terms of the GNU General Public License, version 2.",
+    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that:",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice and this list.",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice and this list.",
+    "bsd-names": "Neither the name of the author may be used to endorse or promote products derived from it.",
+    "reserved": "All  rights  reserved.",
+    "cc by 4.0": "This text is available under CC BY 4.0.",
+    "cc by sa 4.0": "This work is released under CC BY-SA 4.0.",
+    "cc by nc 4.0": "Distributed under CC BY-NC 4.0.",
+}
+
+
+def test_every_licence_sentence_is_recognised(spark):
+    rows = spark.createDataFrame(list(LICENCE_SENTENCES.items()), "name string, text string")
+    assert {r.name: r.licence_sentences for r in licences.scan_licences(rows).collect()} == {name: [name] for name in LICENCE_SENTENCES}
+
+
 def test_tokeniser_rules_reject_what_is_unusual_for_the_group(spark):
     rng = random.Random(2)
     common = "the of and to in that is was for on with as by at from this have are not be".split()
