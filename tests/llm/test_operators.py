@@ -204,6 +204,30 @@ def test_every_licence_sentence_is_recognised(spark):
     assert {r.name: r.licence_sentences for r in licences.scan_licences(rows).collect()} == {name: [name] for name in LICENCE_SENTENCES}
 
 
+def test_standard_notices_name_their_licence(spark):
+    gnu = "This {} is free software{} you can redistribute it and/or\nmodify it under the terms of the GNU {}\nLicense as published by the Free Software Foundation{} either\nversion {} of the License, or (at your option) any later version."
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions.\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions.\n"
+        "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from it.\n"
+    )
+    notices = [
+        (gnu.format("program", ":", "General Public", ",", "3"), "GPL-3.0-or-later"), (gnu.format("program", ";", "General Public", ";", "2"), "GPL-2.0-or-later"),
+        (gnu.format("library", ";", "Lesser General Public", ";", "2.1"), "LGPL-2.1-or-later"), (gnu.format("library", ":", "Lesser General Public", ",", "3"), "LGPL-3.0-or-later"),
+        (gnu.format("program", ":", "Affero General Public", ",", "3"), "AGPL-3.0-or-later"), ("GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007", "AGPL-3.0"),
+        ("Licensed under the GNU Lesser General Public License v3.0.", "LGPL-3.0"), ("Apache License 2.0", "Apache-2.0"), ("Licensed under the Apache License 2.0.", "Apache-2.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported", "CC-BY-NC-SA-3.0"), ("CC0 1.0 Universal", "CC0-1.0"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file", "MPL-2.0"),
+        (bsd + bsd, "BSD-3-Clause"), ("Either version 3 of the License, or any later version.", None), ("Zero license", None), ("The new bridge is available under the old terms.", None),
+    ]
+    found = licences.scan_licences(spark.createDataFrame(notices, "text string, name string")).collect()
+    assert [(r.text, r.licences) for r in found] == [(text, [name] if name else []) for text, name in notices]
+
+
 def test_tokeniser_rules_reject_what_is_unusual_for_the_group(spark):
     rng = random.Random(2)
     common = "the of and to in that is was for on with as by at from this have are not be".split()
