@@ -9,7 +9,8 @@ each gets its own rejection bands from all of its documents.
 from __future__ import annotations
 
 import os
-from functools import reduce
+import unicodedata
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 # How many usual deviations a measure may lie from its group's median.
 WIDTHS = {"chars_per_token": 3.5, "fallback_share": 8.0, "token_entropy": 5.0}
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_LETTERS = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
 _models: dict[int, tuple] = {}
 
 
@@ -40,6 +42,30 @@ def _model(definition: bytes) -> tuple:
     return _models[key]
 
 
+@cache
+def _scripts() -> tuple[np.ndarray, np.ndarray]:
+    """Script names, and which of them the first two UTF-8 bytes of a letter mean (0: none)."""
+    names, table = {None: 0, "LATIN": 1}, np.zeros(1 << 16, np.int64)
+    for letter in filter(str.isalpha, map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x20001, 64)])):
+        lead, second = letter.encode()[:2]
+        if not table[lead << 8 | second]:
+            table[lead << 8 | second] = names.setdefault(unicodedata.name(letter, "OTHER").split()[0], len(names))
+    return np.array(list(names), object), table
+
+
+def _main_script(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The script of most letters of each text, None without letters."""
+    names, table = _scripts()
+    n, lead = len(offsets) - 1, np.flatnonzero(data >= 0xC2)
+    lead = lead[lead + 1 < len(data)]
+    text = np.searchsorted(offsets, lead, side="right") - 1
+    code = table[data[lead].astype(np.int64) << 8 | data[lead + 1]]
+    letters = np.bincount(text * len(names) + code, minlength=n * len(names)).reshape(n, -1)
+    letters[:, 0] = 0
+    letters[:, 1] += np.diff(np.concatenate([[0], np.cumsum(_LETTERS[data])])[offsets])
+    return names[np.where(letters.any(axis=1), letters.argmax(axis=1), 0)]
+
+
 def _repeated(hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     """Which words lie in a run of ``window`` words that its text holds twice or more."""
     first, runs = tb.windows(hashes, offsets, window)
@@ -53,7 +79,7 @@ def _repeated(hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarra
 
 
 def measure(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add word statistics and the three tokeniser measures to every row.
+    """Add word statistics, the three tokeniser measures and the main script to every row.
 
     ``model_path`` is a SentencePiece model with byte fallback; by default
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names. Words are
@@ -101,13 +127,13 @@ def measure(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             with np.errstate(divide="ignore", invalid="ignore"):
                 entropy = np.log2(tokens) - spread / tokens
                 measures = [chars / tokens, np.bincount(owner, is_byte[ids], n) / tokens, entropy]
-            parts.append([words.counts, chars, symbols, copies, repeated, *measures])
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * 8
+            parts.append([words.counts, chars, symbols, copies, repeated, *measures, _main_script(data, offsets)])
+        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * 9
         whole = [pa.array(c.astype(np.int64)) for c in columns[:5]]
-        return whole + [pa.array(c, mask=columns[0] == 0) for c in columns[5:]]
+        return whole + [pa.array(c, mask=columns[0] == 0) for c in columns[5:8]] + [pa.array(columns[8], pa.string())]
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    return annotate(docs, f"{counts}, {', '.join(f'{m} double' for m in MEASURES)}", compute)
+    return annotate(docs, f"{counts}, {', '.join(f'{m} double' for m in MEASURES)}, script string", compute)
 
 
 def apply_rules(measured: DataFrame, group: str, least_rows: int = 50) -> DataFrame:
@@ -121,23 +147,27 @@ def apply_rules(measured: DataFrame, group: str, least_rows: int = 50) -> DataFr
     rules; the deviation is half the distance between the quartiles, and a small
     floor stands in for it where a group's texts hardly differ. Short texts vary
     more: the band widens with 1 / sqrt(words). Groups with fewer than
-    ``least_rows`` texts have no bands.
+    ``least_rows`` texts are judged by the bands of each text's script, or by
+    those of all texts if the script has too few as well.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed)
-    passed = rows.where(~F.col("base_failed")).select(quoted(group).alias("_group"), *MEASURES)
+    passed = rows.where(~F.col("base_failed")).select(quoted(group).alias("_group"), F.col("script").alias("_script"), *MEASURES)
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in MEASURES]
-    bands = passed.groupBy("_group").agg(F.count("*").alias("_rows"), *quartiles).collect()
-    # One row per language or script, of which there are a few hundred.
+    sets = passed.groupingSets([["_group"], ["_script"], []], "_group", "_script")
+    # One row per language or script, of which there are a few hundred, and one for all texts.
+    bands = sets.agg(F.grouping_id().alias("_level"), F.count("*").alias("_rows"), *quartiles).collect()
     floor = {"chars_per_token": 0.0125, "fallback_share": 0.005, "token_entropy": 0.025}
     slack = 1 + F.sqrt(30 / F.greatest("n_words", F.lit(1)))
     kept = F.lit(True)
-    for band in bands:
-        if band["_rows"] < least_rows:
+    # From all texts (3) over scripts (2) to groups (1): a closer band takes the place of a wider one.
+    for band in sorted(bands, key=lambda r: -r["_level"]):
+        if band["_level"] < 3 and band["_rows"] < least_rows:
             continue
         inside = []
         for m in MEASURES:
             low, middle, high = band[m]
             inside.append(F.abs(F.col(m) - middle) <= slack * WIDTHS[m] * max((high - low) / 2, floor[m]))
-        kept = F.when(quoted(group).eqNullSafe(F.lit(band["_group"])), reduce(lambda a, b: a & b, inside)).otherwise(kept)
+        own = {3: F.lit(True), 2: F.col("script").eqNullSafe(F.lit(band["_script"])), 1: quoted(group).eqNullSafe(F.lit(band["_group"]))}
+        kept = F.when(own[band["_level"]], reduce(lambda a, b: a & b, inside)).otherwise(kept)
     return rows.withColumn("kept", ~F.col("base_failed") & kept)

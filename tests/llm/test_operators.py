@@ -242,8 +242,8 @@ def test_tokeniser_rules_reject_what_is_unusual_for_the_group(spark):
 
 def made_up_measures(spark, rows: list[tuple]):
     """Measured rows of (doc_id, lang, characters per token), alike in all else."""
-    rows = [(i, lang, 400, 0, chars, 0.0, 6.5) for i, lang, chars in rows]
-    return spark.createDataFrame(rows, "doc_id int, lang string, n_words long, n_repeat_words long, chars_per_token double, fallback_share double, token_entropy double")
+    rows = [(i, lang, 400, 0, chars, 0.0, 6.5, "LATIN") for i, lang, chars in rows]
+    return spark.createDataFrame(rows, "doc_id int, lang string, n_words long, n_repeat_words long, chars_per_token double, fallback_share double, token_entropy double, script string")
 
 
 def test_rejection_bands_are_as_narrow_as_the_group(spark):
@@ -252,6 +252,16 @@ def test_rejection_bands_are_as_narrow_as_the_group(spark):
     assert [r.doc_id for r in found if not r.kept] == [200]
 
 
+def test_small_groups_are_judged_by_their_script(spark):
+    alike = [(i, "en", 2.2 + 0.001 * (i % 100 - 50)) for i in range(200)]
+    rows = made_up_measures(spark, [*alike, (200, "nl", 2.2), (201, "nl", 1.5), (202, None, 2.2), (203, None, 1.5)])
+    found = fertility.apply_rules(rows, "lang").collect()
+    assert [r.doc_id for r in found if not r.kept] == [201, 203]
+    texts = ["Größe über alles", "Привет, мир and", "สวัสดี", "漢字漢字", "12 + 3", "", None]
+    measured = fertility.measure(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.script for r in measured] == ["LATIN", "CYRILLIC", "THAI", "CJK", None, None, None]
+
+
 def test_models_tell_made_up_classes_apart(spark):
     rng = random.Random(4)
     plain = lambda n: [rng.choice(["river", "stone", "light", "field", "under", "green", "house"]) for _ in range(n)]
