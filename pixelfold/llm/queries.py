@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, quality_model, shingle_join, span_dedup, token_files, toxicity
+from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, periodic_runs, quality_model, shingle_join, span_dedup, token_files, toxicity
 from pixelfold.llm.rows import labelled_sample
 from pixelfold.session import fresh_dir, read_table
 
@@ -91,3 +91,21 @@ def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by 85 % or more common four-word shingles."""
     return shingle_join.similar_documents(_documents(spark, base_dir), size=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many stretches repeat themselves, the longest one, and digests of all of them and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"), shortest=12)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        _text_digest("text").alias("collapsed_sha256"),
+    )

@@ -12,7 +12,7 @@ machine and in every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,39 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * down[starts] + lengths * _U(0x9E3779B97F4A7C15))
 
 
+class Spans:
+    """Compares spans of a sequence of hashes in constant time each."""
+
+    def __init__(self, values: np.ndarray):
+        self.up = _power_tables(len(values) + 1)[0]
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
+
+    def equal(self, a: np.ndarray, b: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Whether values[a : a + length] equals values[b : b + length], where a <= b."""
+        first, second = (self.sums[x + length] - self.sums[x] for x in (a, b))
+        return first * self.up[b - a] == second
+
+    def alike_after(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """How many values, ``limit`` at most, are the same from a and from b onwards, where a <= b."""
+        return self._alike(limit, lambda i, n: self.equal(a[i], b[i], n))
+
+    def alike_before(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """How many values, ``limit`` at most, are the same back from a and from b, where a <= b."""
+        return self._alike(limit, lambda i, n: self.equal(a[i] - n, b[i] - n, n))
+
+    @staticmethod
+    def _alike(limit: np.ndarray, same: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        length = np.zeros(len(limit), dtype=np.int64)
+        step = 1 << int(limit.max(initial=0)).bit_length()
+        while step := step >> 1:
+            open_ = np.flatnonzero(length + step <= limit)
+            longer = length[open_] + step
+            hit = same(open_, longer)
+            length[open_[hit]] = longer[hit]
+        return length
+
+
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into (first row, end row, bytes, text offsets); null texts are empty."""
     if column.null_count:
