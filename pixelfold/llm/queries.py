@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, periodic_runs, quality_model, shingle_join, span_dedup, token_files, toxicity
+from pixelfold.llm import bpe, decontaminate, fertility, licences, line_dedup, periodic_runs, quality_model, shingle_join, source_mix, span_dedup, token_alignment, token_files, toxicity
 from pixelfold.llm.rows import labelled_sample
 from pixelfold.session import fresh_dir, read_table
 
@@ -93,6 +93,23 @@ def link_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return shingle_join.similar_documents(_documents(spark, base_dir), size=4, percent=85).select("doc_id", "n_shingles", "component_id")
 
 
+def align_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document, and how widespread its links are in the corpus."""
+    aligned = token_alignment.align_tokens(_documents(spark, base_dir))
+    digest = F.when(F.col("n_a") > 0, _text_digest("groups")).otherwise("").alias("groups_sha256")
+    rated = token_alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mix_document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Half as much text again as the corpus holds, with sources weighted 3, 1, 2 in turn: how many words to take of each document."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
+    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(F.lit(2), F.lit(3), F.lit(1)), rank % 3 + 1).alias("weight"))
+    mixed = source_mix.mix_sources(docs, weights, percent=150, limit=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
 def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
     """Per document: how many stretches repeat themselves, the longest one, and digests of all of them and of the collapsed text."""
     found = periodic_runs.collapse_runs(docs.select("doc_id", "text"), shortest=12)
