@@ -130,18 +130,24 @@ class Groups:
 
 def _closed(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, text_ends: np.ndarray) -> Groups:
     """Groups of texts in which A and B begin and end together; ends count from the first text's start."""
-    cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    ends = np.union1d(a_ends, b_ends)
+    # Both lists of ends are sorted, so a stable sort merges them; at a common cut the end of A comes first.
+    merged = np.concatenate([a_ends, b_ends])
+    order = np.argsort(merged, kind="stable")
+    merged, of_a = merged[order], order < len(a)
+    cut = np.zeros(len(merged), dtype=bool)
+    cut[1:] = merged[1:] == merged[:-1]
+    up_to_a, up_to_b, up_to_cut = np.cumsum(of_a), np.cumsum(~of_a), np.cumsum(cut)
     # Between two neighbouring ends lie the common bytes of exactly one pair of tokens.
-    pair = a[np.searchsorted(a_ends, ends)].astype(np.uint64) << np.uint64(16) | b[np.searchsorted(b_ends, ends)]
-    text = np.searchsorted(text_ends, ends)
+    pair = a[(up_to_a - of_a)[~cut]].astype(np.uint64) << np.uint64(16) | b[(up_to_b - ~of_a)[~cut]]
+    text = np.searchsorted(text_ends, merged[~cut])
     distinct, n = np.unique(text.astype(np.uint64) << np.uint64(32) | pair, return_counts=True)
     packed = np.stack([distinct.astype(np.uint32), n.astype(np.uint32)], axis=1)
     of_text = np.searchsorted(distinct >> np.uint64(32), np.arange(len(text_ends) + 1, dtype=np.uint64))
 
     begin, length, characters = _decimals()
-    through_a, through_b = np.searchsorted(a_ends, cuts, side="right"), np.searchsorted(b_ends, cuts, side="right")
-    group_a, group_b = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+    cuts, through_a, through_b = merged[cut], up_to_a[cut], up_to_b[cut]
+    group = up_to_cut - cut
+    group_a, group_b = group[of_a], group[~of_a]
     place_a = np.arange(len(a)) + np.concatenate([[0], through_b])[group_a]
     place_b = np.arange(len(b)) + through_a[group_b]
     tokens = np.zeros(len(a) + len(b), np.uint16)
