@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.llm import textbatch as tb
-from pixelfold.llm.rows import row_key
+from pixelfold.llm.rows import keeping_columns, row_key
 
 BLOCK_ITEMS = 16
 
@@ -164,6 +164,13 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """Documents without any benchmark item in them."""
-    found = find_benchmark_items(docs, items, **options).select("row_key").distinct()
-    return docs.join(found, row_key() == F.col("row_key"), "left_anti")
+    """Documents without any benchmark item in them, with all their columns.
+
+    Null and empty texts hold no item and stay. Rows equal in doc_id and text stay or go together.
+    """
+
+    def clean(docs: DataFrame) -> DataFrame:
+        found = find_benchmark_items(docs, items, **options).select("row_key").distinct()
+        return docs.join(found, row_key() == F.col("row_key"), "left_anti")
+
+    return keeping_columns(docs, clean)

@@ -59,9 +59,18 @@ def with_columns(docs: DataFrame, found: DataFrame, key: str) -> DataFrame:
     return joined.select(*(F.col(f"_c{i}").alias(c) for i, c in enumerate(old)), *(F.col(f"_n{i}").alias(c) for i, c in enumerate(new)))
 
 
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that uses ``doc_id`` and ``text``; all given columns come back, whatever their names."""
+    names = {c: c if c in ("doc_id", "text") else f"c{i}" for i, c in enumerate(docs.columns)}
+    done = operator(docs.select(*(quoted(c).alias(name) for c, name in names.items())))
+    return done.select(*(F.col(name).alias(c) for c, name in names.items()))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """Documents joined with at most ``max_rows`` of their labels, those with the smallest hash of doc_id.
 
-    The sample of labels is small enough to be sent to every task, so no text is shuffled.
+    Labels without a value or without a document are left out first. The sample of
+    labels is small enough to be sent to every task, so no text is shuffled.
     """
-    return docs.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)), "doc_id")
+    usable = labels.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)), "doc_id")

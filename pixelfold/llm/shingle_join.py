@@ -16,6 +16,8 @@ shingles last, two similar sets must share several of their first tokens.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pixelfold.llm import textbatch as tb
 from pixelfold.llm.components import components
 from pixelfold.llm.repeat_filter import repeat_filter, suspected
-from pixelfold.llm.rows import quoted, row_key
+from pixelfold.llm.rows import keeping_columns, row_key
 from pixelfold.session import fresh_dir
 
 
@@ -229,10 +231,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_co
     # reach (100 n less 100 + percent for every place up to the token's) makes up for percent of m.
     reaches = lambda reach, m: reach + (100 + percent) * needed >= percent * m
 
-    # Each token proposes the document with the fewest tokens of its own as leader: the likely original of its copies.
+    # Each token proposes a leader among its documents of about one size: the one with the fewest tokens of its own, the likely original of its copies.
     n, own = F.col("n"), 1 - F.col("room") / F.col("n")
-    leaders = posted.groupBy("token").agg(F.min_by(F.struct("digest", "n"), F.struct(own, -F.col("room"), "digest")).alias("leader"), F.count("*").alias("holders"))
-    offered = posted.join(leaders.where("holders > 1"), "token").where((F.col("digest") != F.col("leader.digest")) & _similar_size(n, F.col("leader.n"), percent))
+    posted = posted.withColumn("about", F.floor(F.log("n") / math.log(100 / min(percent, 99))))
+    leaders = posted.groupBy("token", "about").agg(F.min_by(F.struct("digest", "n"), F.struct(own, -F.col("room"), "digest")).alias("leader"), F.count("*").alias("holders"))
+    offered = posted.join(leaders.where("holders > 1"), ["token", "about"]).where((F.col("digest") != F.col("leader.digest")) & _similar_size(n, F.col("leader.n"), percent))
     offered = offered.groupBy("digest", "n", F.col("leader.digest").alias("b")).agg(F.count("*").alias("hits")).where(enough)
     chosen = offered.groupBy(F.col("digest").alias("a")).agg(F.max_by("b", F.struct("hits", "b")).alias("b"))
     homes = _compare(docs, chosen.withColumn("spread", F.lit(SPREAD)), size, percent)
@@ -269,9 +272,13 @@ def one_per_group(docs: DataFrame, **options) -> DataFrame:
     Rows equal in doc_id and text are one document and stay once. Documents
     without words are in no group and stay.
     """
-    found = similar_documents(docs, **options)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
-    kept = found.where("component is not null").groupBy("component").agg(first).select(F.col("first.row_key").alias("_kept"))
-    kept = kept.union(found.where("component is null").select("row_key").distinct())
-    once = docs.withColumn("_key", row_key()).withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_copy = 1")
-    return once.join(kept, F.col("_key") == F.col("_kept"), "left_semi").select(*map(quoted, docs.columns))
+
+    def first_of_each(docs: DataFrame) -> DataFrame:
+        found = similar_documents(docs, **options)
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+        kept = found.where("component is not null").groupBy("component").agg(first).select(F.col("first.row_key").alias("_kept"))
+        kept = kept.union(found.where("component is null").select("row_key").distinct())
+        once = docs.withColumn("_key", row_key()).withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_copy = 1")
+        return once.join(kept, F.col("_key") == F.col("_kept"), "left_semi")
+
+    return keeping_columns(docs, first_of_each)

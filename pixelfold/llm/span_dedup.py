@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm import textbatch as tb
 from pixelfold.llm.repeat_filter import repeat_filter, suspected
-from pixelfold.llm.rows import annotate
+from pixelfold.llm.rows import annotate, quoted
 from pixelfold.session import fresh_dir
 
 
@@ -117,7 +117,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, filt
         F.collect_list(F.when(~F.col("later"), F.col("start"))).alias("firsts"), F.collect_list(F.when(F.col("later"), F.col("start"))).alias("later")
     )
     old = [c for c in docs.columns if c.lower() not in ("text", "n_words", "n_removed")]
-    left = docs.select(F.col("doc_id").alias("_id"), F.hash("text").alias("_mark"), "text", F.struct(*old).alias("_row"))
+    left = docs.select(F.col("doc_id").alias("_id"), F.hash("text").alias("_mark"), "text", F.struct(F.lit(0).alias("none"), *(quoted(c).alias(f"c{i}") for i, c in enumerate(old))).alias("_row"))
     joined = left.join(places, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark")), "left")
 
     def cut(texts: pa.Array, firsts: pa.Array, later: pa.Array) -> list[pa.Array]:
@@ -142,4 +142,4 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, anchor: int = 8, filt
         return [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(np.concatenate(total or empty)), pa.array(np.concatenate(gone or empty))]
 
     done = annotate(joined, "text string, n_words long, n_removed long", cut, ["_row"], ("text", "firsts", "later"))
-    return done.select(*(F.col("_row")[c].alias(c) for c in old), "text", "n_words", "n_removed")
+    return done.select(*(F.col(f"_row.c{i}").alias(c) for i, c in enumerate(old)), "text", "n_words", "n_removed")

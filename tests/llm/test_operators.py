@@ -106,9 +106,10 @@ def test_similar_documents_equal_all_pairs(docs, unique):
     assert sorted(ids) == sorted(i for i in sets if group[i] == i) and kept.columns == docs.columns
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("small", [0, 1 << 20])
+def test_components_of_a_long_chain(spark, small):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
-    found = {r.node: r.component for r in components.components(links).collect()}
+    found = {r.node: r.component for r in components.components(links, small).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
@@ -292,3 +293,25 @@ def test_operators_take_empty_tables(spark):
         toxicity.score(none, toxicity.train(none.selectExpr("text", "1 as toxic"), ("toxic",))),
     ):
         assert found.collect() == []
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    """Filters of documents and the pipeline's stages leave columns alone that are named like their own."""
+    import corpus_pipeline
+
+    names = ["row_key", "_key", "_copy", "score", "a.b", "n_lines", "k", "component"]
+    texts = [" ".join(f"word{i * j % 97}" for j in range(1, 60)) for i in range(1, 6)]
+    rows = [(i, t, *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    items = spark.createDataFrame([(1, "What is never asked here? Nothing.")], "item_id long, text string")
+    empty = docs.limit(0)
+    for done in (
+        lambda d: shingle_join.one_per_group(d),
+        lambda d: decontaminate.drop_contaminated(d, items),
+        lambda d: corpus_pipeline.drop_shared_lines(spark, d, ""),
+        lambda d: corpus_pipeline.keep_one_of_similar(spark, d, ""),
+        lambda d: span_dedup.drop_repeated_spans(d).select(*(f"`{c}`" for c in d.columns)),
+    ):
+        found = done(docs)
+        assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows
+        assert done(empty).count() == 0
