@@ -23,13 +23,18 @@ from pixelfold.operators import metrics
 REG_PARAMS = (0.0, 0.001, 0.01, 0.1)
 
 
-def _pipeline(feature_cols: list, reg_param: float) -> Pipeline:
-    imputed = [f"{c}_filled" for c in feature_cols]
+def _pipeline(features: list | str, reg_param: float) -> Pipeline:
+    """Scaling and regression on number columns, in which nulls become the mean, or on one vector column."""
+    if isinstance(features, str):
+        assembled, raw = [], features
+    else:
+        imputed = [f"{c}_filled" for c in features]
+        imputer = Imputer(inputCols=features, outputCols=imputed, strategy="mean")
+        assembled, raw = [imputer, VectorAssembler(inputCols=imputed, outputCol="raw_features")], "raw_features"
     return Pipeline(
         stages=[
-            Imputer(inputCols=feature_cols, outputCols=imputed, strategy="mean"),
-            VectorAssembler(inputCols=imputed, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+            *assembled,
+            StandardScaler(inputCol=raw, outputCol="features", withMean=True, withStd=True),
             LogisticRegression(
                 featuresCol="features",
                 labelCol="label",
@@ -51,7 +56,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _scored_for_metrics(predictions: DataFrame, split: str) -> DataFrame:
+def scored_for_metrics(predictions: DataFrame, split: str) -> DataFrame:
     return predictions.select(
         F.lit(0).cast("long").alias("run_id"),
         F.lit(0).alias("epoch"),
@@ -64,10 +69,10 @@ def _scored_for_metrics(predictions: DataFrame, split: str) -> DataFrame:
     )
 
 
-def _fit_candidate(train: DataFrame, val: DataFrame, feature_cols: list, reg: float):
+def _fit_candidate(train: DataFrame, val: DataFrame, feature_cols: list | str, reg: float):
     model = _pipeline(feature_cols, reg).fit(train)
-    val_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, val), "val")).first()
-    train_metrics = metrics.split_metrics(_scored_for_metrics(predict(model, train), "train")).first()
+    val_metrics = metrics.split_metrics(scored_for_metrics(predict(model, val), "val")).first()
+    train_metrics = metrics.split_metrics(scored_for_metrics(predict(model, train), "train")).first()
     return model, (
         float(reg),
         train_metrics["accuracy"] if train_metrics else None,
@@ -76,10 +81,10 @@ def _fit_candidate(train: DataFrame, val: DataFrame, feature_cols: list, reg: fl
     )
 
 
-def fit_classifier(prepared: DataFrame, feature_cols: list, reg_params=REG_PARAMS, parallelism: int = 4):
+def fit_classifier(prepared: DataFrame, feature_cols: list | str, reg_params=REG_PARAMS, parallelism: int = 4):
     """Fit candidates on train rows, choose by validation weighted F1.
 
-    ``prepared`` holds ``label``, ``split``, ``weight`` and the feature columns.
+    ``prepared`` holds ``label``, ``split``, ``weight`` and the feature columns (or one vector column, by name).
     Candidates are fitted concurrently (``parallelism`` Spark jobs at a time),
     as MLlib's tuning classes do. The fit is deterministic, so the same input
     gives the same model. Returns ``(best_model, history)`` where
