@@ -28,6 +28,7 @@ _EXIF_PREFIX = b"Exif\x00\x00"
 _TYPE_SIZES = {1: 1, 2: 1, 3: 2, 4: 4, 5: 8, 6: 1, 7: 1, 8: 2, 9: 4, 10: 8, 11: 4, 12: 8}
 
 # EXIF tags read by the catalog.
+TAG_ORIENTATION = 0x0112
 TAG_MAKE = 0x010F
 TAG_MODEL = 0x0110
 TAG_DATETIME = 0x0132
@@ -182,6 +183,17 @@ def exif_basics(block):
         return True, None, None
 
 
+def exif_orientation(block):
+    """How the stored picture is to be turned (first value of the Orientation tag), or ``None``."""
+    try:
+        tiff = _Tiff(block)
+        entry = tiff.directory(tiff.ifd0).get(TAG_ORIENTATION)
+        values = tiff.numbers(entry) if entry and entry[0] == 3 else []
+        return values[0] if values else None
+    except (_OutOfBlock, struct.error):
+        return None
+
+
 def exif_capture_settings(block):
     """``(camera_make, iso, focal_length, datetime_original)``, all ``None`` if damaged."""
     try:
@@ -238,7 +250,7 @@ def exif_gps(block):
 RECORD_FIELDS = (
     "format", "width", "height", "has_exif", "exif_damaged",
     "datetime", "camera_model", "camera_make", "iso", "focal_length",
-    "datetime_original", "lat_dms", "lon_dms", "lat_ref", "lon_ref",
+    "datetime_original", "lat_dms", "lon_dms", "lat_ref", "lon_ref", "orientation",
 )
 
 
@@ -252,13 +264,13 @@ def extract_record(data) -> tuple:
     if jpeg is not None:
         width, height, block = jpeg
         if block is None:
-            return ("JPEG", width, height, False, False) + (None,) * 10
+            return ("JPEG", width, height, False, False) + (None,) * 11
         damaged, dt, model = exif_basics(block)
         make, iso, focal, original = exif_capture_settings(block)
         lat, lon, lat_ref, lon_ref = exif_gps(block)
         return ("JPEG", width, height, True, damaged, dt, model, make, iso, focal,
-                original, lat, lon, lat_ref, lon_ref)
+                original, lat, lon, lat_ref, lon_ref, exif_orientation(block))
     png = read_png_header(data)
     if png is not None:
-        return ("PNG", png[0], png[1], False, False) + (None,) * 10
+        return ("PNG", png[0], png[1], False, False) + (None,) * 11
     return empty

@@ -37,6 +37,7 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("lon_dms", _DMS),
         T.StructField("lat_ref", T.StringType()),
         T.StructField("lon_ref", T.StringType()),
+        T.StructField("orientation", T.IntegerType()),
     ]
 )
 
@@ -55,7 +56,7 @@ _ARROW_TYPES = {
     "datetime": pa.string(), "camera_model": pa.string(), "camera_make": pa.string(),
     "iso": pa.int32(), "focal_length": pa.float64(), "datetime_original": pa.string(),
     "lat_dms": pa.list_(pa.float64()), "lon_dms": pa.list_(pa.float64()),
-    "lat_ref": pa.string(), "lon_ref": pa.string(),
+    "lat_ref": pa.string(), "lon_ref": pa.string(), "orientation": pa.int32(),
 }
 _INT32_MAX = 2**31 - 1
 
@@ -123,6 +124,7 @@ def to_catalog(latest: DataFrame) -> DataFrame:
         "lon_dms",
         "has_exif",
         "exif_damaged",
+        "orientation",
         "length",
         "modificationTime",
         "content_hash",

@@ -281,3 +281,19 @@ def run_summary(best: DataFrame, metrics: DataFrame, runs: DataFrame) -> DataFra
             F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
         )
     )
+
+
+def suspect_labels(predictions: DataFrame, best: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Labelled photos that most runs, each at its best epoch, take for another class.
+
+    ``labelled`` has photo_id and label; a photo with two labels is judged under
+    each. ``suggested`` is the class with most votes against the label, the lowest on ties.
+    """
+    at_best = best.select("run_id", F.col("best_epoch").alias("epoch"))
+    votes = predictions.join(at_best, ["run_id", "epoch"]).where("prediction is not null").select("photo_id", "prediction", "probability")
+    judged = labelled.select("photo_id", "label").distinct().join(votes, "photo_id")
+    by_class = judged.groupBy("photo_id", "label", "prediction").agg(F.count("*").alias("n"), F.avg("probability").alias("probability"))
+    against = F.col("prediction") != F.col("label")
+    most = F.max(F.when(against, F.struct("n", (-F.col("prediction")).alias("negated"), "probability")))
+    found = by_class.groupBy("photo_id", "label").agg(F.sum("n").alias("n_runs"), F.sum(F.when(against, F.col("n")).otherwise(0)).alias("n_against"), most.alias("most"))
+    return found.where("2 * n_against > n_runs").select("photo_id", "label", "n_runs", "n_against", (-F.col("most.negated")).alias("suggested"), "most.probability")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.functions.columns import (
     aspect_ratio,
+    capture_time,
     date_from_name,
     resolution,
     size_category,
@@ -162,3 +163,44 @@ def extraction_outcomes(catalog: DataFrame) -> DataFrame:
         .otherwise(F.lit("exif"))
     )
     return catalog.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def orientation_profile(catalog: DataFrame) -> DataFrame:
+    """Photos with dimensions per Orientation value, and the share of all whose width and height swap on display."""
+    dims = with_dimensions(catalog)
+    swapped = dims.agg(F.avg(F.coalesce(F.col("orientation").between(5, 8), F.lit(False)).cast("int"))).scalar()
+    return dims.groupBy("orientation").agg(F.count("*").alias("n")).withColumn("swap_share", swapped)
+
+
+def photo_dates(catalog: DataFrame) -> DataFrame:
+    """Every photo's best date and where it comes from.
+
+    The camera's date goes before that in the file name. They conflict when more
+    than one day apart, since a name may hold the date of another time zone.
+    """
+    camera = F.to_date(capture_time(F.col("datetime_original"), F.col("datetime")))
+    dated = catalog.select("path", camera.alias("camera_date"), date_from_name(F.col("file_name")).alias("name_date"))
+    a, b = F.col("camera_date"), F.col("name_date")
+    source = F.when(a.isNotNull(), "camera").when(b.isNotNull(), "name").otherwise("none")
+    conflict = F.coalesce(F.abs(F.datediff(a, b)) > 1, F.lit(False))
+    return dated.select("path", a, b, F.coalesce(a, b).alias("taken_on"), source.alias("source"), conflict.alias("conflict"))
+
+
+def degraded_reuploads(versions: DataFrame) -> DataFrame:
+    """Paths whose newest version has fewer pixels than an earlier one, or lacks its position or capture time.
+
+    ``versions`` has the catalog's columns for every listed version of a path.
+    """
+    pixels = F.coalesce(F.col("width").cast("long") * F.col("height"), F.lit(0))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    timed = capture_time(F.col("datetime_original"), F.col("datetime")).isNotNull()
+    facts = versions.select("path", "modificationTime", "length", "content_hash", pixels.alias("pixels"), located.alias("located"), timed.alias("timed"))
+    newest = F.max("modificationTime").over(Window.partitionBy("path"))
+    earlier = lambda value: F.max(F.when(F.col("modificationTime") < F.col("newest"), value))
+    current = F.max(F.struct("modificationTime", "length", "content_hash", "pixels", "located", "timed"))
+    found = facts.withColumn("newest", newest).groupBy("path").agg(
+        current.alias("c"), earlier(F.col("pixels")).alias("best_pixels"), earlier(F.col("located")).alias("was_located"), earlier(F.col("timed")).alias("was_timed")
+    )
+    lost = [(~F.col(f"c.{name}") & F.col(f"was_{name}")).alias(alias) for name, alias in (("located", "lost_position"), ("timed", "lost_capture_time"))]
+    found = found.where("best_pixels is not null").select("path", "c.pixels", "best_pixels", *lost)
+    return found.where("pixels < best_pixels or lost_position or lost_capture_time")

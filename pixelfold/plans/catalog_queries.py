@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators import devices, geo, profile, upsert
-from pixelfold.operators.extract import CATALOG_COLUMNS, extract_versions
+from pixelfold.operators import devices, geo, outings, profile, upsert
+from pixelfold.operators.extract import CATALOG_COLUMNS, extract_versions, to_catalog
 from pixelfold.session import fresh_dir, read_table, write_tables
 from pixelfold.sources import files
 from pixelfold.sources.catalog import catalog_table, write_catalog
@@ -53,6 +53,16 @@ def duplicate_photo_content(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.duplicate_content(read_table(spark, base_dir, "photo_files").unionByName(read_table(spark, base_dir, "backup_files")))
 
 
+def audit_backup_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the backup volume holds each photo in its newest version, only in an earlier one, or not at all."""
+    return files.backup_coverage(_listing(spark, base_dir), read_table(spark, base_dir, "backup_files"))
+
+
+def find_degraded_reuploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-uploaded photos whose newest version is worse than an earlier one."""
+    return profile.degraded_reuploads(to_catalog(extracted_versions(spark, base_dir)))
+
+
 FOLDER_UPLOAD_ACTIVITY_SQL = """
 WITH paths AS (
   SELECT path, left(path, greatest(length(path) - length(string_split(path, '/')[-1]) - 1, 0)) AS folder,
@@ -124,6 +134,30 @@ def dated_photos(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.dated_photos(_catalog(spark, base_dir))
 
 
+def exif_orientation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How stored pictures are to be turned for display."""
+    return profile.orientation_profile(_catalog(spark, base_dir))
+
+
+def resolve_photo_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best available date of every photo, with its source."""
+    return profile.photo_dates(_catalog(spark, base_dir))
+
+
+# Folder that holds one folder per user, as its paths appear in the listing.
+USER_ROOT = "hdfs://store-a:9000/photos/users"
+
+
+def photo_outings(spark: SparkSession, base_dir: str, root: str = USER_ROOT) -> DataFrame:
+    """Outings of each user: time span, number of photos and mean position."""
+    return outings.photo_outings(outings.user_photos(_catalog(spark, base_dir), root))
+
+
+def infer_photo_locations(spark: SparkSession, base_dir: str, root: str = USER_ROOT) -> DataFrame:
+    """Likely positions of photos that have none, from the same user's photos shortly before or after."""
+    return outings.nearest_positions(outings.user_photos(_catalog(spark, base_dir), root))
+
+
 def photo_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.photo_count(_catalog(spark, base_dir))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pixelfold.operators import classify, dataset, images
 from pixelfold.operators.embed import colour_layout, embed_images as run_embedding
 from pixelfold.plans.dataset_queries import DEFAULT_IMAGE_ROOT, DEFAULT_SEED, split_rows
-from pixelfold.session import fresh_dir, read_table
+from pixelfold.session import fresh_dir, read_table, table_state
 
 KEYS = ["photo_id", "label", "split"]
 
@@ -119,13 +119,13 @@ _fitted: dict = {}
 
 
 def fitted_classifier(spark: SparkSession, base_dir: str, refresh: bool = False):
-    """Fit (once per session and input folder) and save the classifier.
+    """Fit (once per session and state of the tables) and save the classifier.
 
     Returns ``(rows, model, folder)``: the prepared rows with features and
     weights, the fitted model, and the folder holding ``rows``, the saved
     ``classifier`` (model and class list) and the candidate ``history``.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, table_state(spark, base_dir, "photo_features", "photo_files"))
     with _fit_lock:
         if refresh or key not in _fitted:
             out = fresh_dir(spark, "classifier")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pixelfold.operators import dataset, metrics
 from pixelfold.plans.dataset_queries import PREPARED_SQL_CTES, split_rows
-from pixelfold.session import fresh_dir, read_table, write_tables
+from pixelfold.session import fresh_dir, read_table, table_path, table_state, write_tables
+from pixelfold.sources.features import read_features
 
 
 def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ _prepared_built: dict = {}
 def weighted_prepared(spark: SparkSession, base_dir: str, seeds, refresh: bool = False) -> DataFrame:
     """Prepared rows for every seed, each with the class weight of its seed's train split.
 
-    Written once per session and seed set under the work folder, so the many
-    reports over the same runs share one preparation.
+    Written once per session, seed set and state of the tables under the work
+    folder, so the many reports over the same runs share one preparation.
     """
-    key = (spark.sparkContext.applicationId, base_dir, tuple(seeds))
+    key = (spark.sparkContext.applicationId, base_dir, tuple(seeds), table_state(spark, base_dir, "photo_features", "photo_files"))
     with _prepared_lock:
         path = None if refresh else _prepared_built.get(key)
         if path is None:
@@ -122,6 +123,12 @@ def evaluate_photo_classifier(spark: SparkSession, base_dir: str, output_dir: st
     return summary
 
 
+def suspect_photo_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled photos whose label most training runs disagree with, for review."""
+    labelled = dataset.known_labels(read_features(spark, table_path(base_dir, "photo_features")))
+    return metrics.suspect_labels(predict_photo_labels(spark, base_dir), best_epoch(spark, base_dir), labelled)
+
+
 # ---- reference SQL (DuckDB, over the raw tables) ------------------------
 
 

@@ -148,6 +148,22 @@ def duplicate_content(listing: DataFrame) -> DataFrame:
     return found.select("path", "content_sha256", "length", "n_files", (F.col("n_files") * F.col("length")).alias("total_bytes"))
 
 
+def backup_coverage(listing: DataFrame, backup: DataFrame) -> DataFrame:
+    """For every image path: whether some backup path holds its newest bytes, only those of an earlier version, or none.
+
+    Bytes are hashed where they are read; only hashes are shuffled. ``n_copies``
+    counts the backup paths whose newest version has the photo's newest bytes.
+    """
+    versions = lambda df: with_content_hash(image_rows(df)).withColumn("sha", F.unhex(F.sha2("content", 256))).drop("content", "file_name")
+    newest = F.max(F.struct("modificationTime", "length", "content_hash", "sha"))
+    held = versions(backup).groupBy("path").agg(newest.alias("v")).groupBy("v.sha").agg(F.count("*").alias("copies"))
+    listed = versions(listing).distinct().join(held, "sha", "left").withColumn("copies", F.coalesce("copies", F.lit(0)))
+    current = F.max(F.struct("modificationTime", "length", "content_hash", "copies"))
+    found = listed.groupBy("path").agg(current.alias("v"), F.max("copies").alias("any"))
+    status = F.when(F.col("v.copies") > 0, "current").when(F.col("any") > 0, "outdated").otherwise("missing")
+    return found.select("path", "v.length", status.alias("status"), F.col("v.copies").alias("n_copies"))
+
+
 def _open_files(batches):
     import os
     from urllib.parse import urlsplit
