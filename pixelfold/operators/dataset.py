@@ -8,13 +8,13 @@ shuffled training batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelfold.functions.labels import CLASSES, NUM_CLASSES, encode_label, image_name, is_known_label
 from pixelfold.operators.ranking import exact_rank
-from pixelfold.sources.files import image_rows, version_order, with_content_hash
+from pixelfold.sources.files import newest_places, placed_images
 
 # Split shares: (8n + 5) div 10 train rows per class, half the rest val.
 TRAIN_NUMERATOR, TRAIN_ROUNDING, SPLIT_DENOMINATOR = 8, 5, 10
@@ -188,22 +188,18 @@ def training_batches(split_rows: DataFrame, epochs: int = 25, batch_size: int =
 def attach_images(split_rows: DataFrame, listing: DataFrame, image_root: str) -> DataFrame:
     """Pair each row with its image's latest bytes; missing files give null length and content.
 
-    Only the image folder's rows are read (prefix filter pushed into the
-    scan). Picking the newest version and the join both partition on path,
-    so the file bytes are shuffled once.
+    Only listing rows of the given photos take part. Their newest versions are
+    chosen without the bytes, and take the photos' rows along; then these bytes
+    alone are shuffled, once, and nothing sorts them.
     """
-    prefix = image_root.rstrip("/") + "/im"
-    files = with_content_hash(image_rows(listing.filter(F.col("path").startswith(prefix))))
-    w = Window.partitionBy("path").orderBy(*version_order())
-    latest = (
-        files.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .select("path", "length", "content")
-    )
-    rows = split_rows.withColumn("path", image_path(F.col("photo_id"), image_root))
-    return rows.join(latest, "path", "left").select(
-        "photo_id", "label", "split", "path", "length", "content"
-    )
+    rows = split_rows.select(image_path(F.col("photo_id"), image_root).alias("path"), "photo_id", "label", "split")
+    photos = rows.groupBy("path").agg(F.collect_list(F.struct("photo_id", "label", "split")).alias("rows"))
+    files = placed_images(listing).where(F.col("path").startswith(image_root.rstrip("/") + "/im"))
+    found = photos.join(newest_places(files.join(photos.select("path"), "path", "left_semi")), "path", "left")
+    held = found.where("place is not null").select("rows", "place").hint("shuffle_hash")
+    attached = files.join(held, "place").select("path", "length", "content", F.explode("rows").alias("r"))
+    missing = found.where("place is null").select("path", F.lit(None).cast("long").alias("length"), F.lit(None).cast("binary").alias("content"), F.explode("rows").alias("r"))
+    return attached.union(missing).select("r.photo_id", "r.label", "r.split", "path", "length", "content")
 
 
 # Declared schema of the labelled feature export.

@@ -21,24 +21,23 @@ from pixelfold.session import fresh_dir, read_table, table_state
 KEYS = ["photo_id", "label", "split"]
 
 
-def attached_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prepared rows with their image bytes.
+def decoded_images(spark: SparkSession, base_dir: str, *splits: str) -> DataFrame:
+    """Decoded images of the prepared rows, or of the given splits alone; other rows' bytes are never fetched.
 
     The narrow prepared rows (ids and labels, no bytes) are spread over at
     least the cluster's default parallelism first, so the per-image Python
     work that follows is not squeezed into the few partitions a small input
     shuffle would otherwise be coalesced to.
     """
-    rows = split_rows(spark, base_dir).repartition(spark.sparkContext.defaultParallelism, "photo_id")
-    return dataset.attach_images(rows, read_table(spark, base_dir, "photo_files"), DEFAULT_IMAGE_ROOT)
-
-
-def decoded_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    return images.decode_rgb(attached_images(spark, base_dir), KEYS)
+    rows = split_rows(spark, base_dir)
+    if splits:
+        rows = rows.where(F.col("split").isin(*splits))
+    rows = rows.repartition(spark.sparkContext.defaultParallelism, "photo_id")
+    return images.decode_rgb(dataset.attach_images(rows, read_table(spark, base_dir, "photo_files"), DEFAULT_IMAGE_ROOT), KEYS)
 
 
 def _train_epoch(spark: SparkSession, base_dir: str, epoch: int, salt: str = "") -> DataFrame:
-    train = decoded_images(spark, base_dir).filter(F.col("split") == "train")
+    train = decoded_images(spark, base_dir, "train")
     return images.with_aug_seed(train.withColumn("epoch", F.lit(int(epoch))), DEFAULT_SEED, salt=salt)
 
 
@@ -81,8 +80,7 @@ def color_jitter(spark: SparkSession, base_dir: str, epoch: int = 1) -> DataFram
 
 def eval_image_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation and test images resized, centre-cropped and normalised in one stage."""
-    held_out = decoded_images(spark, base_dir).filter(F.col("split").isin("val", "test"))
-    return images.eval_tensors(held_out, KEYS)
+    return images.eval_tensors(decoded_images(spark, base_dir, "val", "test"), KEYS)
 
 
 def train_image_augment(spark: SparkSession, base_dir: str, epoch: int = 1) -> DataFrame:

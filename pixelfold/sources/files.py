@@ -8,6 +8,7 @@ Parquet scan prune ``content`` away.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,20 +77,32 @@ def with_content_hash(df: DataFrame) -> DataFrame:
     return df.withColumn("content_hash", F.xxhash64("content"))
 
 
+def placed_images(listing: DataFrame) -> DataFrame:
+    """Image rows with ``place``, which names a row by its file and position there, or by its order in other sources."""
+    try:
+        place = listing.select("*", F.concat_ws(":", "_metadata.row_index", "_metadata.file_path").alias("place"))
+    except AnalysisException:
+        place = listing.select("*", F.monotonically_increasing_id().cast("string").alias("place"))
+    named = place.withColumn("file_name", file_name(F.col("path"))).where(is_image_name(F.col("file_name")))
+    return named.select("path", "file_name", "modificationTime", "length", "content", "place")
+
+
+def newest_places(images: DataFrame) -> DataFrame:
+    """(path, place) of each path's newest version, found on narrow columns alone."""
+    newest = F.max(F.struct("modificationTime", "length", "content_hash", "place"))
+    return with_content_hash(images).groupBy("path").agg(newest.alias("v")).select("path", "v.place")
+
+
 def latest_image_files(listing: DataFrame) -> DataFrame:
     """One row per image path with its latest bytes.
 
     Repeated rows collapse and the greatest ``modificationTime`` wins. The
-    rank-1 filter lets Spark keep only each partition's best row per path
-    before the shuffle, so duplicates cost no network bytes.
+    winners are chosen first, without their bytes; then only their bytes are
+    shuffled, once, and nothing sorts them.
     """
-    w = Window.partitionBy("path").orderBy(*version_order())
-    return (
-        with_content_hash(image_rows(listing))
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .select("path", "file_name", "modificationTime", "length", "content")
-    )
+    images = placed_images(listing)
+    newest = newest_places(images).select("place").hint("shuffle_hash")
+    return images.join(newest, "place", "left_semi").select("path", "file_name", "modificationTime", "length", "content")
 
 
 def image_file_names(listing: DataFrame) -> DataFrame:

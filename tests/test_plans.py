@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from pixelfold.plans import catalog_queries as cq
 from pixelfold.plans import dataset_queries as dq
+from pixelfold.plans import image_queries as iq
 from tests.conftest import data
 
 
@@ -62,3 +64,18 @@ def test_label_and_prefix_filters_reach_the_scan(spark, base):
 def test_first_names_are_limited_before_the_shuffle(spark, base):
     text = plan_text(cq.folder_inventory(spark, base))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("query", [cq.scan_image_files, dq.attach_images_to_labels, iq.eval_image_transform])
+def test_file_bytes_are_shuffled_once_and_never_sorted(spark, base, query):
+    blocks = re.findall(r"^\(\d+\) (\w+).*?\n((?:.+\n)*)", plan_text(query(spark, base)), re.M)
+    kinds = [name for name, details in blocks if re.search(r"^(Input|Left|Right).*\bcontent#", details, re.M)]
+    kinds = [name for name in kinds if name in ("Exchange", "Sort", "SortAggregate", "SortMergeJoin", "Window")]
+    assert kinds == ["Exchange"]
+
+
+def test_the_split_is_chosen_before_images_are_decoded(spark, base):
+    text = plan_text(iq.eval_image_transform(spark, base))
+    tree = text[: text.index("\n(1) ")]
+    after_decoding = tree[: tree.rindex("MapInArrow")]
+    assert "MapInArrow" in after_decoding and "Filter" not in after_decoding
