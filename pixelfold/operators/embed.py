@@ -10,8 +10,9 @@ is a weight-free descriptor for collections without a trained network.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +31,20 @@ def embed_images(tensors: DataFrame, make_predict_fn, batch_size: int = 32, colu
 
 
 def onnx_model(path: str, input_name: str | None = None, output_name: str | None = None):
-    """``make_predict_fn`` for an ONNX image network taking N x 3 x 224 x 224 float input."""
+    """``make_predict_fn`` for an ONNX image network taking N x 3 x 224 x 224 float input.
+
+    The file, from any storage that Spark reads, is sent to every executor once.
+    """
+    SparkSession.active().sparkContext.addFile(path)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
 
     def make():
         import onnxruntime as ort
 
-        session = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
+        options = ort.SessionOptions()
+        # Spark runs one task per core.
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        session = ort.InferenceSession(SparkFiles.get(name), options, providers=["CPUExecutionProvider"])
         inp = input_name or session.get_inputs()[0].name
         out = output_name or session.get_outputs()[0].name
 

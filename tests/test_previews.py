@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pixelfold.functions import pixels
+from pixelfold.operators import embed, images
 from pixelfold.plans import preview_queries
 from tests.conftest import data
 
@@ -139,3 +140,43 @@ def test_classifier_learns_from_pixels(spark):
         both = np.sum((truth == c) & (guess == c))
         f1 += np.mean(truth == c) * 2 * both / max(1, np.sum(truth == c) + np.sum(guess == c))
     assert len(found) >= 100 and f1 >= 0.65
+
+
+def tiny_network() -> bytes:
+    """An ONNX file that averages each colour channel and doubles it, written field by field."""
+
+    def varint(n):
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    def number(field, value):
+        return varint(field << 3) + varint(value)
+
+    def part(field, body):
+        body = body.encode() if isinstance(body, str) else body
+        return varint(field << 3 | 2) + varint(len(body)) + body
+
+    def value(name, *sizes):
+        shape = b"".join(part(1, part(2, s) if isinstance(s, str) else number(1, s)) for s in sizes)
+        return part(1, name) + part(2, part(1, number(1, 1) + part(2, shape)))
+
+    def node(kind, inputs, output):
+        return part(1, b"".join(part(1, i) for i in inputs) + part(2, output) + part(4, kind))
+
+    graph = node("GlobalAveragePool", ["x"], "mean") + node("Add", ["mean", "mean"], "y") + part(2, "g")
+    graph += part(11, value("x", "n", 3, 224, 224)) + part(12, value("y", "n", 3, 1, 1))
+    return number(1, 8) + part(7, graph) + part(8, part(1, "") + number(2, 13))
+
+
+def test_embeddings_from_a_network_file(spark, scratch):
+    path = os.path.join(scratch, "tiny.onnx")
+    with open(path, "wb") as f:
+        f.write(tiny_network())
+    previews = spark.read.parquet(f"{data('sf0.01')}/photo_previews.parquet")
+    tensors = images.eval_tensors(images.decode_rgb(previews, ["photo_id"]), ["photo_id"])
+    found = embed.embed_images(tensors, embed.onnx_model(path)).select("photo_id", "embedding").collect()
+    assert len(found) == previews.count()
+    for r in found[:40]:
+        content = next(x["content"] for x in rows_of("sf0.01", "photo_previews") if x["photo_id"] == r.photo_id)
+        image = pixels.decode_image(content)
+        image = images.eval_transform(pixels.fallback_image() if image is None else image)
+        assert np.allclose(r.embedding, 2 * pixels.normalize(image).reshape(3, -1).mean(axis=1), atol=1e-3)
