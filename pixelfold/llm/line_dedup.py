@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pixelfold.llm import textbatch as tb
 from pixelfold.llm.repeat_filter import repeat_filter, suspected
 from pixelfold.llm.rows import annotate, row_key, with_columns
+from pixelfold.session import fresh_dir
+
+COMMON_LINES = 1000
+
 
 def _lines(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """By chunk: (folded bytes, row, line number, key start, key end, key hash) of lines with a key."""
@@ -77,11 +81,16 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool =
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("text", "doc_id", row_key().alias("k")).mapInArrow(suspects, f"doc_id {id_type}, k binary, line int, key binary")
-    found = found.select("doc_id", "k", "line", F.unhex(F.md5("key")).alias("h"))
+    folder = fresh_dir(spark, "suspected-lines")
+    found.select("doc_id", "k", "line", F.unhex(F.md5("key")).alias("h")).write.parquet(folder)
+    found = spark.read.parquet(folder)
     place = F.struct("doc_id", "k", "line")
     in_doc = found.groupBy("h", "k").agg(F.min(place).alias("place"))
     frequent = in_doc.groupBy("h").agg(F.count("*").alias("n"), F.min("place").alias("first")).where(F.col("n") >= min_docs)
-    dropped = found.join(frequent, "h")
+    # The most common lines are sent to all tasks, so that none of them gathers in one.
+    common = F.broadcast(frequent.orderBy(F.desc("n"), "h").limit(COMMON_LINES))
+    rare = found.join(common.select("h"), "h", "left_anti").join(frequent, "h")
+    dropped = found.join(common, "h").unionByName(rare)
     if keep_first:
         dropped = dropped.where(~place.eqNullSafe(F.col("first")))
     lines = dropped.groupBy("k").agg(F.collect_set("line").alias("_dropped"))
