@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.llm import textbatch as tb
@@ -136,19 +136,22 @@ def measure(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return annotate(docs, f"{counts}, {', '.join(f'{m} double' for m in MEASURES)}, script string", compute)
 
 
-def apply_rules(measured: DataFrame, group: str, least_rows: int = 50) -> DataFrame:
+def apply_rules(measured: DataFrame, group: str, weight: int = 50) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured rows.
 
     The base rules reject texts under ten words and those with over a fifth of
     their words in repeated runs. Of the others, a text is kept if each measure
-    lies within WIDTHS times the usual deviation from its group's median
+    lies within WIDTHS times the usual deviation from the usual value of its group
     (``group`` names a column with the language or script; null is a group of
-    its own). Both are taken over all texts of the group that pass the base
-    rules; the deviation is half the distance between the quartiles, and a small
-    floor stands in for it where a group's texts hardly differ. Short texts vary
-    more: the band widens with 1 / sqrt(words). Groups with fewer than
-    ``least_rows`` texts are judged by the bands of each text's script, or by
-    those of all texts if the script has too few as well.
+    its own). The usual value is the median and the deviation half the distance
+    between the quartiles, over all texts of the group that pass the base rules; a
+    small floor stands in where they hardly differ. Short texts vary more: the
+    band widens with 1 / sqrt(words).
+
+    A group's quartiles are averaged with those of the text's script, which count
+    as ``weight`` more texts; those of a script with the quartiles of all texts in
+    the same way. Small groups thus lean on their script, without any limit
+    at which the rule changes.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed)
@@ -157,17 +160,27 @@ def apply_rules(measured: DataFrame, group: str, least_rows: int = 50) -> DataFr
     sets = passed.groupingSets([["_group"], ["_script"], []], "_group", "_script")
     # One row per language or script, of which there are a few hundred, and one for all texts.
     bands = sets.agg(F.grouping_id().alias("_level"), F.count("*").alias("_rows"), *quartiles).collect()
+    everything = [next((r[m] for r in bands if r["_level"] == 3), None) or [0.0] * 3 for m in MEASURES]
+    named = lambda column: F.concat(F.lit("="), F.coalesce(column.cast("string"), F.lit("\0")))
+
+    def table(level: int, name: str) -> Column:
+        """From a group's name to its number of texts and their quartiles, measure by measure."""
+        found = [r for r in bands if r["_level"] == level]
+        keys = ["=" + ("\0" if r[name] is None else str(r[name])) for r in found]
+        values = [[float(r["_rows"]), *(float(q) for m in MEASURES for q in r[m])] for r in found]
+        return F.map_from_arrays(F.lit(keys or ["none"]), F.array(*(F.array(*map(F.lit, v)) for v in values or [[0.0] * (1 + 3 * len(MEASURES))])))
+
+    own, script = F.element_at(table(1, "_group"), named(quoted(group))), F.element_at(table(2, "_script"), named(F.col("script")))
+    rows = rows.withColumns({"_own": own, "_wider": script})
     floor = {"chars_per_token": 0.0125, "fallback_share": 0.005, "token_entropy": 0.025}
     slack = 1 + F.sqrt(30 / F.greatest("n_words", F.lit(1)))
-    kept = F.lit(True)
-    # From all texts (3) over scripts (2) to groups (1): a closer band takes the place of a wider one.
-    for band in sorted(bands, key=lambda r: -r["_level"]):
-        if band["_level"] < 3 and band["_rows"] < least_rows:
-            continue
-        inside = []
-        for m in MEASURES:
-            low, middle, high = band[m]
-            inside.append(F.abs(F.col(m) - middle) <= slack * WIDTHS[m] * max((high - low) / 2, floor[m]))
-        own = {3: F.lit(True), 2: F.col("script").eqNullSafe(F.lit(band["_script"])), 1: quoted(group).eqNullSafe(F.lit(band["_group"]))}
-        kept = F.when(own[band["_level"]], reduce(lambda a, b: a & b, inside)).otherwise(kept)
-    return rows.withColumn("kept", ~F.col("base_failed") & kept)
+    kept = ~F.col("base_failed")
+    for i, m in enumerate(MEASURES):
+        usual = []
+        for k in range(3):
+            at = 1 + 3 * i + k
+            wider = (F.col("_wider")[0] * F.col("_wider")[at] + weight * everything[i][k]) / (F.col("_wider")[0] + weight)
+            usual.append((F.col("_own")[0] * F.col("_own")[at] + weight * wider) / (F.col("_own")[0] + weight))
+        low, middle, high = usual
+        kept &= F.abs(F.col(m) - middle) <= slack * WIDTHS[m] * F.greatest((high - low) / 2, F.lit(floor[m]))
+    return rows.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_own", "_wider")
