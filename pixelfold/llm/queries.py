@@ -52,28 +52,22 @@ def score_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-# English words that mark two kinds of abuse; they split the toxic label into categories for training.
-INSULTS = ("idiot", "moron", "loser", "clown", "scum", "fool", "imbecile", "jerk")
-CONTEMPT = ("trash", "garbage", "worthless", "pathetic", "disgusting", "stupid", "vile", "useless")
-
-
 def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Toxicity of every document: chained probabilities of insult, contempt and toxicity, and the verdict."""
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
+    """Toxicity of every document: chained probabilities of three kinds of abuse and of any, and the verdict."""
+    labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("toxic").alias("score"))
     docs = _documents(spark, base_dir)
-    says = {name: F.lower("text").rlike(rf"\b({'|'.join(words)})\b") for name, words in (("insult", INSULTS), ("contempt", CONTEMPT))}
-    named = says["insult"] | says["contempt"]
-    # Toxic texts without any of the words, such as those in other languages, are of unknown kind.
-    kinds = {name: F.when(F.col("toxic") == 0, 0).when(named, says[name].cast("int")) for name in says}
-    chain = toxicity.train(labelled_sample(docs, labels).withColumns(kinds), ("insult", "contempt", "toxic"))
+    chain = toxicity.train(labelled_sample(docs, labels), ("score",), kinds=3)
     scored = toxicity.score(docs, chain)
-    return scored.select("doc_id", "insult", "contempt", F.col("toxic").alias("score"), (F.col("toxic") >= 0.5).cast("int").alias("toxic"))
+    return scored.select("doc_id", "kind_1", "kind_2", "kind_3", "score", (F.col("score") >= chain.cut).cast("int").alias("toxic"))
 
 
 def check_tokeniser_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word statistics of every document, and whether a public vocabulary fits it as usual for its language."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "lang", "text")
-    checked = fertility.apply_rules(fertility.measure(docs).drop("text"), "lang")
+    # Measured once, without the texts: for the bands, and for the verdicts.
+    folder = fresh_dir(spark, "tokeniser-fit")
+    fertility.measure(docs).drop("text").write.parquet(folder)
+    checked = fertility.apply_rules(spark.read.parquet(folder), "lang")
     return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *fertility.MEASURES)
 
 

@@ -4,6 +4,10 @@ Each link predicts one category from hashed words, word stems and structure,
 and from the probabilities that the links before it gave. So that a link
 learns from probabilities as unsure as those it will meet later, the earlier
 ones are predicted for training rows by models that haven't seen them.
+
+Where only one label is given, its texts are grouped by the words that tell them
+from others. These kinds of abuse, such as those of different languages, are the
+chain's first links.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ class Chain:
     categories: tuple[str, ...]
     weights: np.ndarray  # categories x (features, then earlier categories)
     buckets: int
+    cut: float = 0.5  # From this probability on, the last category is taken to hold.
 
     def probabilities(self, row: np.ndarray, column: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
         """Rows x categories, each link fed with the ones before it."""
@@ -48,12 +53,44 @@ def _log_ratios(columns: list[np.ndarray], labels: np.ndarray, width: int, bucke
     return ratio
 
 
-def train(labelled: DataFrame, categories: tuple[str, ...], max_rows: int = 10_000, buckets: int = 1 << 15, folds: int = 3, seed: int = 7) -> Chain:
+def _kinds(columns: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, kinds: int, words: int = 256) -> np.ndarray:
+    """Group the rows of label 1 by their most telling words (k-means on directions); other rows are -1."""
+    own = np.flatnonzero(labels == 1)
+    out = np.full(len(labels), -1)
+    if not len(own):
+        return out
+    seen = np.bincount(np.concatenate([columns[i] for i in own]), minlength=len(ratio))[: len(ratio)]
+    telling = np.sort(np.argsort(-seen * ratio, kind="stable")[:words])
+    rows = np.stack([np.isin(telling, columns[i]) for i in own]).astype(float)
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    centres = rows[:1]
+    while len(centres) < kinds:
+        centres = np.concatenate([centres, rows[[np.argmin((rows @ centres.T).max(axis=1))]]])
+    for _ in range(20):
+        group = np.argmax(rows @ centres.T, axis=1)
+        sums = np.stack([rows[group == k].sum(axis=0) for k in range(kinds)])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    out[own] = group
+    return out
+
+
+def _best_cut(guess: np.ndarray, labels: np.ndarray) -> float:
+    """The probability that parts the labels best, by the F1 of label 1; 0.5 if one of them is missing."""
+    if len(np.unique(labels)) < 2:
+        return 0.5
+    order = np.argsort(-guess, kind="stable")
+    hits = np.cumsum(labels[order])
+    best = int(np.argmax(2 * hits / (np.arange(1, len(order) + 1) + labels.sum())))
+    return float(guess[order[best : best + 2]].mean())
+
+
+def train(labelled: DataFrame, categories: tuple[str, ...], kinds: int = 0, max_rows: int = 10_000, buckets: int = 1 << 15, folds: int = 3, seed: int = 7) -> Chain:
     """Learn a chain over the 0/1 columns ``categories``, in that order, from ``text``.
 
     A null label leaves the row out of that link only. At most ``max_rows``
     rows are used, those with the smallest hash of their text. A category with
-    a single class in the sample gets a constant model.
+    a single class in the sample gets a constant model. With ``kinds``, so many
+    groups of the last category's texts come first, as kind_1, kind_2 and so on.
     """
     labels = [quoted(c).cast("double").alias(f"y{k}") for k, c in enumerate(categories)]
     sample = labelled.select("text", *labels).orderBy(F.xxhash64("text"), *(f"y{k}" for k in range(len(categories)))).limit(max_rows)
@@ -72,9 +109,15 @@ def train(labelled: DataFrame, categories: tuple[str, ...], max_rows: int = 10_0
     values = [np.frombuffer(x, np.float32) for x in found["values"].to_pylist()]
     width = buckets + len(STATISTICS)
     fold = np.arange(len(columns)) % folds
+    labels = [found[f"y{k}"].to_numpy(zero_copy_only=False) for k in range(len(categories))]
+    if kinds:
+        known = np.nan_to_num(labels[-1])
+        group = _kinds(columns, known, _log_ratios(columns, known, width, buckets)[:buckets], kinds)
+        labels = [np.where(np.isnan(labels[-1]), np.nan, group == k) for k in range(kinds)] + labels
+        categories = (*(f"kind_{k + 1}" for k in range(kinds)), *categories)
     weights = np.zeros((len(categories), width + len(categories)))
-    for k in range(len(categories)):
-        label = found[f"y{k}"].to_numpy(zero_copy_only=False)
+    cut = 0.5
+    for k, label in enumerate(labels):
         known = ~np.isnan(label)
 
         def learn(rows: np.ndarray) -> np.ndarray:
@@ -83,14 +126,17 @@ def train(labelled: DataFrame, categories: tuple[str, ...], max_rows: int = 10_0
             return scale * fit([columns[i] for i in rows], scaled, label[rows], len(scale), buckets, epochs=8, decay=1e-3, seed=seed)[:, 0]
 
         weights[k] = learn(np.flatnonzero(known))
+        guess = np.zeros(len(columns))
+        for own in range(folds):
+            other = learn(np.flatnonzero(known & (fold != own)))
+            for i in np.flatnonzero(fold == own):
+                guess[i] = sigmoid(np.sum(other[columns[i]] * values[i]))
         if k + 1 < len(categories):
-            for own in range(folds):
-                other = learn(np.flatnonzero(known & (fold != own)))
-                for i in np.flatnonzero(fold == own):
-                    guess = sigmoid(np.sum(other[columns[i]] * values[i]))
-                    columns[i] = np.append(columns[i], np.int32(width + k))
-                    values[i] = np.append(values[i], np.float32(guess))
-    return Chain(tuple(categories), weights, buckets)
+            columns = [np.append(c, np.int32(width + k)) for c in columns]
+            values = [np.append(v, np.float32(g)) for v, g in zip(values, guess)]
+        else:
+            cut = _best_cut(guess[known], label[known])
+    return Chain(tuple(categories), weights, buckets, cut)
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
