@@ -185,19 +185,20 @@ def training_batches(split_rows: DataFrame, epochs: int = 25, batch_size: int =
     )
 
 
-def attach_images(split_rows: DataFrame, listing: DataFrame, image_root: str) -> DataFrame:
+def attach_images(split_rows: DataFrame, listing: DataFrame, image_root: str, partitions: int | None = None) -> DataFrame:
     """Pair each row with its image's latest bytes; missing files give null length and content.
 
     Only listing rows of the given photos take part. Their newest versions are
     chosen without the bytes, and take the photos' rows along; then these bytes
-    alone are shuffled, once, and nothing sorts them.
+    alone are shuffled, once, and nothing sorts them. ``partitions`` fixes how many
+    parts they come in; Spark chooses by size otherwise.
     """
     rows = split_rows.select(image_path(F.col("photo_id"), image_root).alias("path"), "photo_id", "label", "split")
     photos = rows.groupBy("path").agg(F.collect_list(F.struct("photo_id", "label", "split")).alias("rows"))
     files = placed_images(listing).where(F.col("path").startswith(image_root.rstrip("/") + "/im"))
     found = photos.join(newest_places(files.join(photos.select("path"), "path", "left_semi")), "path", "left")
     held = found.where("place is not null").select("rows", "place").hint("shuffle_hash")
-    attached = files.join(held, "place").select("path", "length", "content", F.explode("rows").alias("r"))
+    attached = (files.repartition(partitions, "place") if partitions else files).join(held, "place").select("path", "length", "content", F.explode("rows").alias("r"))
     missing = found.where("place is null").select("path", F.lit(None).cast("long").alias("length"), F.lit(None).cast("binary").alias("content"), F.explode("rows").alias("r"))
     return attached.union(missing).select("r.photo_id", "r.label", "r.split", "path", "length", "content")
 

@@ -24,16 +24,15 @@ KEYS = ["photo_id", "label", "split"]
 def decoded_images(spark: SparkSession, base_dir: str, *splits: str) -> DataFrame:
     """Decoded images of the prepared rows, or of the given splits alone; other rows' bytes are never fetched.
 
-    The narrow prepared rows (ids and labels, no bytes) are spread over at
-    least the cluster's default parallelism first, so the per-image Python
-    work that follows is not squeezed into the few partitions a small input
-    shuffle would otherwise be coalesced to.
+    Images come in at least as many parts as the cluster runs tasks, so that the
+    work per image isn't squeezed into the few parts that their bytes would fill.
     """
     rows = split_rows(spark, base_dir)
     if splits:
         rows = rows.where(F.col("split").isin(*splits))
-    rows = rows.repartition(spark.sparkContext.defaultParallelism, "photo_id")
-    return images.decode_rgb(dataset.attach_images(rows, read_table(spark, base_dir, "photo_files"), DEFAULT_IMAGE_ROOT), KEYS)
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    attached = dataset.attach_images(rows, read_table(spark, base_dir, "photo_files"), DEFAULT_IMAGE_ROOT, parts)
+    return images.decode_rgb(attached, KEYS)
 
 
 def _train_epoch(spark: SparkSession, base_dir: str, epoch: int, salt: str = "") -> DataFrame:
