@@ -111,6 +111,11 @@ def fit_classifier(prepared: DataFrame, feature_cols: list | str, reg_params=REG
     return best[1], history
 
 
+def fit_all(rows: DataFrame, feature_cols: list | str, reg_param: float = 0.001) -> PipelineModel:
+    """Fit one classifier on all rows (``label``, ``weight`` and the feature columns), for use on photos without a label."""
+    return _pipeline(feature_cols, reg_param).fit(rows)
+
+
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save the pipeline with its class names in index order."""
     model.write().save(f"{path}/model")

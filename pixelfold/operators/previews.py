@@ -21,7 +21,7 @@ CELLS = 8
 BLOCKS, BUCKET = 8, 32.0
 
 
-def _from_pixels(previews: DataFrame, schema: str, describe: Callable[[np.ndarray], tuple | None], keep_all: bool = True) -> DataFrame:
+def described(previews: DataFrame, schema: str, describe: Callable[[np.ndarray], tuple | None], keep_all: bool = True) -> DataFrame:
     """``describe(pixels)`` beside each photo_id and the SHA-256 of its bytes; nulls for what can't be decoded or described."""
     names = [field.split()[0] for field in schema.split(", ")]
 
@@ -51,7 +51,7 @@ def _statistics(image: np.ndarray) -> tuple[float, ...]:
 def photo_statistics(previews: DataFrame) -> DataFrame:
     """Brightness, contrast and saturation (0 to 1) and entropy in bits of every photo; nulls if it can't be decoded."""
     fields = "brightness double, contrast double, saturation double, entropy double"
-    return _from_pixels(previews, fields, _statistics).drop("content_sha256")
+    return described(previews, fields, _statistics).drop("content_sha256")
 
 
 def cell_means(image: np.ndarray, cells: int = CELLS) -> np.ndarray | None:
@@ -101,7 +101,7 @@ def near_duplicates(previews: DataFrame, limit: float = 1.5) -> DataFrame:
             own, near = zip(*(_buckets(b, reach + 1e-9) for b in blocks)) if len(blocks) else ((), ())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64()), pa.array(near, pa.list_(pa.int64()))], ["photo_id", "cells", "own", "near"])
 
-    found = _from_pixels(previews, "cells array<double>", describe, keep_all=False)
+    found = described(previews, "cells array<double>", describe, keep_all=False)
     pictures = found.groupBy("content_sha256").agg(F.min("photo_id").alias("photo_id"), F.first("cells").alias("cells")).select("photo_id", "cells")
     dealt = pictures.mapInArrow(deal, "photo_id long, cells array<double>, own long, near array<long>")
     a = dealt.select(F.col("photo_id").alias("photo_id_a"), F.col("cells").alias("a"), F.explode("near").alias("bucket"))
@@ -134,4 +134,4 @@ BLACK = np.zeros((CELLS, CELLS, 3), np.uint8)
 def looks(previews: DataFrame) -> DataFrame:
     """(photo_id, look): numbers that describe what a preview shows; one that can't be decoded counts as black."""
     black = F.array(*map(F.lit, _look(BLACK)[0]))
-    return _from_pixels(previews, "look array<double>", _look).select("photo_id", F.coalesce("look", black).alias("look"))
+    return described(previews, "look array<double>", _look).select("photo_id", F.coalesce("look", black).alias("look"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators import devices, geo, outings, profile, upsert
+from pixelfold.operators import archives, devices, geo, outings, places, profile, upsert
 from pixelfold.operators.extract import CATALOG_COLUMNS, extract_versions, to_catalog
 from pixelfold.session import fresh_dir, read_table, write_tables
 from pixelfold.sources import files
@@ -63,6 +63,11 @@ def find_degraded_reuploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.degraded_reuploads(to_catalog(extracted_versions(spark, base_dir)))
 
 
+def archive_photo_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all image files into archives of 256 KiB, and show which archive holds each path."""
+    return archives.archive_files(_listing(spark, base_dir), fresh_dir(spark, "archives"), limit=262_144)
+
+
 FOLDER_UPLOAD_ACTIVITY_SQL = """
 WITH paths AS (
   SELECT path, left(path, greatest(length(path) - length(string_split(path, '/')[-1]) - 1, 0)) AS folder,
@@ -219,6 +224,11 @@ def geotagged_photos(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.geotagged_photos(_catalog(spark, base_dir))
 
 
+def find_photo_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places where at least five photos lie within 25 km of each other, and the photos of each."""
+    return places.photo_places(geo.geo_points(_catalog(spark, base_dir)))
+
+
 def geotag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.geotag_coverage(_catalog(spark, base_dir))
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pixelfold.operators import classify, dataset, images
 from pixelfold.operators.embed import colour_layout, embed_images as run_embedding
 from pixelfold.plans.dataset_queries import DEFAULT_IMAGE_ROOT, DEFAULT_SEED, split_rows
-from pixelfold.session import fresh_dir, read_table, table_state
+from pixelfold.session import fresh_dir, read_table, table_path, table_state
+from pixelfold.sources.features import read_features
 
 KEYS = ["photo_id", "label", "split"]
 
@@ -173,3 +174,20 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         ).alias("same"),
         F.array(*[F.lit(c) for c in classes]).alias("classes"),
     )
+
+
+def label_photo_collection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One of the six classes for every photo without a usable label, written as a table keyed by photo_id.
+
+    The classifier learns from all labelled rows. Where a photo has several rows, one of them is used.
+    """
+    out = fresh_dir(spark, "photo-labels")
+    features = read_features(spark, table_path(base_dir, "photo_features"))
+    statistics = [F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS]
+    known = dataset.known_labels(features, tuple(FEATURE_COLUMNS)).withColumns({"seed": F.lit(0), "split": F.lit("train")})
+    weighted = dataset.attach_class_weights(known, dataset.class_weights(known)).select("label", "weight", *statistics)
+    model = classify.fit_all(weighted, FEATURE_COLUMNS)
+    unlabelled = features.join(known.select("photo_id"), "photo_id", "left_anti")
+    photos = unlabelled.groupBy("photo_id").agg(F.max(F.struct(*statistics)).alias("s")).select("photo_id", "s.*")
+    classify.predict(model, photos).select("photo_id", "prediction", "probability").write.parquet(out)
+    return spark.read.parquet(out)

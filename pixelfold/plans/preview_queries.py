@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelfold.operators import classify, dataset, metrics, previews
+from pixelfold.operators import classify, dataset, metrics, previews, similar
 from pixelfold.plans.dataset_queries import DEFAULT_SEED
 from pixelfold.session import fresh_dir, read_table, table_path, write_tables
 from pixelfold.sources.features import read_features
@@ -24,6 +24,11 @@ def find_near_duplicate_photos(spark: SparkSession, base_dir: str) -> DataFrame:
     return previews.near_duplicates(read_table(spark, base_dir, "photo_previews"))
 
 
+def find_similar_photos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten pictures that look most like each one, for search by example."""
+    return similar.similar_photos(read_table(spark, base_dir, "photo_previews"))
+
+
 def labelled_previews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled rows whose photo has a preview, with their split; repeated rows stay."""
     labelled = dataset.known_labels(read_features(spark, table_path(base_dir, "photo_features")))

@@ -88,9 +88,9 @@ def placed_images(listing: DataFrame) -> DataFrame:
 
 
 def newest_places(images: DataFrame) -> DataFrame:
-    """(path, place) of each path's newest version, found on narrow columns alone."""
+    """(path, place, length) of each path's newest version, found on narrow columns alone."""
     newest = F.max(F.struct("modificationTime", "length", "content_hash", "place"))
-    return with_content_hash(images).groupBy("path").agg(newest.alias("v")).select("path", "v.place")
+    return with_content_hash(images).groupBy("path").agg(newest.alias("v")).select("path", "v.place", "v.length")
 
 
 def latest_image_files(listing: DataFrame) -> DataFrame:
