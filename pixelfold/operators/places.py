@@ -12,7 +12,6 @@ made of cubes. The earth's surface bounds the number of cubes.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -49,10 +48,11 @@ def _box(radius_km: float, narrower: int = 1) -> Column:
     return F.array(*(F.floor(F.col(c) * (narrower / side)) for c in AXES))
 
 
-def _around(cube: str, offsets: list[tuple[int, ...]]) -> Column:
-    """One row for each of the given neighbours of a cube."""
-    steps = F.array(*(F.array(*(F.lit(n).cast("long") for n in o)) for o in offsets))
-    return F.explode(F.transform(steps, lambda o: F.zip_with(cube, o, lambda c, n: c + n)))
+def _around(cube: str, later_half: bool = False) -> Column:
+    """One row for each of the 125 cubes at most two steps away along every axis, or for the 62 that follow the cube itself."""
+    steps = F.sequence(F.lit(63 if later_half else 0), F.lit(124))
+    moved = lambda axis, step: F.element_at(cube, axis) + step.cast("int") % 5 - 2
+    return F.explode(F.transform(steps, lambda n: F.array(moved(1, n / 25), moved(2, n / 5), moved(3, n))))
 
 
 def _join_cubes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +106,8 @@ def _linked_cubes(core: DataFrame, radius_km: float) -> DataFrame:
         near = F.when(single, exact).otherwise(nearest <= chord * (1 + SLACK))
         return pairs.where(near).select("cube_a", "cube_b", F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"), sure.alias("sure"))
 
-    half = [o for o in itertools.product(range(-2, 3), repeat=3) if o > (0, 0, 0)]
     a, b = boxes(0, "a"), boxes(0, "b")
-    pairs = a.select("a", _around("a.key", half).alias("near")).join(b, F.col("near") == F.col("b.key"))
+    pairs = a.select("a", _around("a.key", later_half=True).alias("near")).join(b, F.col("near") == F.col("b.key"))
     pairs = pairs.withColumn("cube_a", _cube_id("a.key")).withColumn("cube_b", _cube_id("b.key"))
     links = None
     for step in range(1, STEPS + 3):
@@ -142,11 +141,10 @@ def photo_places(photos: DataFrame, radius_km: float = 25.0, least: int = 5) ->
 
     full = spots.groupBy("cube").agg(F.sum("n").alias("held"))
     thin = spots.join(full.where(F.col("held") < least), "cube", "left_semi")
-    everywhere = list(itertools.product(range(-2, 3), repeat=3))
 
     def within_reach(some: DataFrame, others: DataFrame) -> DataFrame:
         """Pairs (a, b) of positions within the radius; summed up at once by the callers, never stored."""
-        a = some.select(F.struct(*some.columns).alias("a"), _around("cube", everywhere).alias("near"))
+        a = some.select(F.struct(*some.columns).alias("a"), _around("cube").alias("near"))
         b = others.select(F.struct(*others.columns).alias("b"), F.col("cube").alias("near"))
         return a.join(b, "near").withColumn("km", great_circle_km("a", "b")).where(F.col("km") <= radius_km)
 
