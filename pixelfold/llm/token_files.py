@@ -3,7 +3,7 @@
 A file set is a Parquet folder. Each row is a block of whole documents in
 ascending doc_id order:
 
-- ``part``, ``block``: the block's place; parts follow each other, as do blocks in a part
+- ``part``, ``before``: the block's place; parts follow each other, and ``before`` counts the part's token ids before the block
 - ``doc_ids``, ``counts``: each document's id and number of token ids
 - ``codebook``: the block's distinct token ids from most to least frequent, as 16-bit integers
 - ``control``: one bit per token id, lowest bit first: 0 for one data byte, 1 for two
@@ -50,10 +50,11 @@ def unpack(codebook: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(codebook, np.uint16)[rank]
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = 0) -> None:
+def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = 0, block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode every document and write the file set to the new folder ``path``.
 
-    Each document's ids are followed by ``end_id``. A null text is empty.
+    Each document's ids are followed by ``end_id``. A null text is empty. A block
+    ends with the document that brings it to ``block_tokens`` ids.
     Documents with a null doc_id come first, and ones with the same doc_id in
     the order of a hash of their text. Other columns are not written.
     """
@@ -62,12 +63,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
 
     def encode(batches):
         tokens = bpe.load(definition.value)
-        part, number, doc_ids, found, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, before, doc_ids, found, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block():
             parts = pack(np.concatenate(found))
-            row = {"part": part, "block": number, "doc_ids": doc_ids, "counts": [len(x) for x in found]}
-            columns = [pa.array([v], t) for v, t in zip(row.values(), (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
+            row = {"part": part, "before": before, "doc_ids": doc_ids, "counts": [len(x) for x in found]}
+            columns = [pa.array([v], t) for v, t in zip(row.values(), (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
             return pa.RecordBatch.from_arrays([*columns, *(pa.array([x], pa.binary()) for x in parts)], [*row, "codebook", "control", "data"])
 
         for batch in batches:
@@ -75,10 +76,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
             for row, own in tokens.encode(batch.column(1)):
                 doc_ids.append(ids[row])
                 found.append(np.append(own, np.uint16(end_id)))
-                size += len(own)
-                if size >= BLOCK_TOKENS:
+                size += len(own) + 1
+                if size >= block_tokens:
                     yield block()
-                    number, doc_ids, found, size = number + 1, [], [], 0
+                    before, doc_ids, found, size = before + size, [], [], 0
         if found:
             yield block()
 
@@ -89,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
         .sortWithinPartitions("doc_id", "h")
         .select("doc_id", "text")
     )
-    schema = "part int, block int, doc_ids array<long>, counts array<long>, codebook binary, control binary, data binary"
+    schema = "part int, before long, doc_ids array<long>, counts array<long>, codebook binary, control binary, data binary"
     in_order.mapInArrow(encode, schema).write.parquet(path)
 
 
@@ -100,21 +101,21 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     holds little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.parquet(path)
-    # One row per block of some two million ids: a terabyte of ids makes about 100,000.
-    sizes = blocks.select("part", "block", F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x).alias("n")).orderBy("part", "block").collect()
-    begins = dict(zip(((r.part, r.block) for r in sizes), accumulate((r.n for r in sizes), initial=0)))
-    begins = spark.sparkContext.broadcast(begins)
+    # One number per part, of which there are as many as the writer had tasks.
+    own = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    sizes = blocks.groupBy("part").agg(F.sum(own).alias("n")).orderBy("part").collect()
+    begins = dict(zip((r.part for r in sizes), accumulate((r.n for r in sizes), initial=0)))
 
     def decode(batches):
         for batch in batches:
-            for part, block, doc_ids, counts, codebook, control, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for part, before, doc_ids, counts, codebook, control, data in zip(*(c.to_pylist() for c in batch.columns)):
                 ends = np.cumsum(counts)
                 ids = unpack(codebook, control, data, int(ends[-1])).astype("<u4")
                 raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
                 texts = [raw[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
-                start = begins.value[part, block] + ends - np.array(counts)
+                start = begins[part] + before + ends - np.array(counts)
                 columns = [pa.array(doc_ids, pa.int64()), pa.array(start), pa.array(counts, pa.int64()), pa.array(texts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    columns = ("part", "block", "doc_ids", "counts", "codebook", "control", "data")
+    columns = ("part", "before", "doc_ids", "counts", "codebook", "control", "data")
     return blocks.select(*columns).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")

@@ -126,8 +126,9 @@ def test_ids_equal_the_tokenizer_and_decode_to_the_text(docs, unique):
     assert checked.decoded_sha256 == hashlib.sha256(unique[0].encode()).hexdigest()
 
 
-def test_token_files_hold_all_documents_in_order(docs, spark, scratch):
-    token_files.write_token_files(docs, f"{scratch}/ids", end_id=0)
+@pytest.mark.parametrize("block_tokens", [token_files.BLOCK_TOKENS, 1, 50])
+def test_token_files_hold_all_documents_in_order(docs, spark, scratch, block_tokens):
+    token_files.write_token_files(docs, f"{scratch}/ids", end_id=0, block_tokens=block_tokens)
     found = sorted(token_files.read_token_files(spark, f"{scratch}/ids").collect(), key=lambda r: r.start)
     assert len(found) == docs.count()
     assert [r.doc_id for r in found] == sorted((r.doc_id for r in found), key=lambda i: (i is not None, i))
