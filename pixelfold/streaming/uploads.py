@@ -17,7 +17,7 @@ from pixelfold.functions.columns import file_name
 from pixelfold.sources.files import is_image_name
 from pyspark.sql import types as T
 
-from pixelfold.streaming.source import init_batches, read_latest, read_listing_stream, write_batch
+from pixelfold.streaming.source import init_batches, read_latest, read_listing_table_stream, write_batch
 
 UPLOADS_SCHEMA = T.StructType(
     [
@@ -71,7 +71,7 @@ def start_uploads_per_day(listing_stream: DataFrame, out: str, checkpoint: str,
 def uploads_per_day_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``<base_dir>/photo_files.parquet`` through the per-day upload counter."""
     work = fresh_dir(spark, "uploads-per-day")
-    stream = read_listing_stream(spark, base_dir, file_glob="photo_files.parquet")
+    stream = read_listing_table_stream(spark, base_dir, "photo_files")
     return run_uploads_per_day(spark, stream, f"{work}/out", f"{work}/checkpoint")
 
 
