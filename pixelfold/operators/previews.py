@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.functions.pixels import decode_image
+from pixelfold.session import fresh_dir
 
 GREY = np.array([0.299, 0.587, 0.114])
 CELLS = 8
-# Blocks of cells whose means decide which pictures are compared, and the width of a bucket in grey levels.
-BLOCKS, BUCKET = 8, 32.0
+# Patterns of light and dark cells, each 1 or -1 by cell: stripes that change sign so many times down and across.
+_STRIPES = np.array([[1, 1, 1, 1, 1, 1, 1, 1], [1, 1, 1, 1, -1, -1, -1, -1], [1, 1, -1, -1, -1, -1, 1, 1], [1, 1, -1, -1, 1, 1, -1, -1]])
+_CHANGES = ((0, 0), (0, 1), (1, 0), (0, 2), (2, 0), (0, 3), (3, 0), (1, 1), (1, 2), (2, 1), (2, 2))
+PATTERNS = np.stack([np.outer(_STRIPES[down], _STRIPES[across]).ravel() for down, across in _CHANGES])
+# The first patterns, which vary most, make a picture's bucket, so many grey levels wide; the others are compared within it.
+BUCKETED, BUCKET = 5, 4.0
+# Sums of grey levels are exact to far less than this.
+ROUNDING = 1e-9
 
 
 def described(previews: DataFrame, schema: str, describe: Callable[[np.ndarray], tuple | None], keep_all: bool = True) -> DataFrame:
@@ -65,15 +72,21 @@ def cell_means(image: np.ndarray, cells: int = CELLS) -> np.ndarray | None:
     return np.stack(sums, axis=1) / np.bincount(place)[:, None]
 
 
-def _buckets(means: np.ndarray, reach: float) -> tuple[int, list[int]]:
-    """An image's own bucket, and all buckets that block means within ``reach`` (sum of differences) may lie in."""
-    own = (means // BUCKET).astype(int)
-    down = means - own * BUCKET
-    found = [(0, 0.0)]
-    for k, (cell, low) in enumerate(zip(own.tolist(), down.tolist())):
-        steps = ((cell, 0.0), (cell - 1, low), (cell + 1, BUCKET - low))
-        found = [(key | (to & 15) << 4 * k, cost + more) for key, cost in found for to, more in steps if cost + more <= reach]
-    return sum((cell & 15) << 4 * k for k, cell in enumerate(own.tolist())), [key for key, _ in found]
+def _buckets(strength: np.ndarray, reach: float) -> tuple[np.ndarray, list[list[int]]]:
+    """Each picture's own bucket, and all buckets that strengths within ``reach`` may lie in."""
+    width = max(BUCKET, 2 * reach)
+    place = np.floor(strength / width)
+    low = strength - place * width
+    # A bucket is at least twice as wide as the reach, so at most one neighbour along each pattern is near.
+    steps = np.where(low <= reach, -1, np.where(width - low <= reach, 1, 0))
+    weight = 1 << 10 * np.arange(strength.shape[1])
+    own, near = (place.astype(int) + 512) @ weight, []
+    for key, moves in zip(own.tolist(), (steps * weight).tolist()):
+        keys = [key]
+        for move in filter(None, moves):
+            keys += [k + move for k in keys]
+        near.append(keys)
+    return own, near
 
 
 def near_duplicates(previews: DataFrame, limit: float = 1.5) -> DataFrame:
@@ -83,31 +96,45 @@ def near_duplicates(previews: DataFrame, limit: float = 1.5) -> DataFrame:
     most. Photos with identical bytes are one picture, under the smallest
     photo_id. Pictures that can't be decoded or have a side under 8 pixels are left out.
 
-    The means of larger blocks differ by no more than the cells do on average.
-    They put each picture into a bucket, and each is compared with those in the
-    few buckets that near pictures can lie in. No near pair is missed.
+    How strongly a picture shows a pattern of light and dark differs between two
+    pictures by no more than their cells do on average. A few coarse patterns
+    put each picture into a bucket. Those in the few buckets that near pictures
+    can lie in are compared by finer patterns, and by cells if these are alike
+    too. No near pair is missed.
     """
-    reach = limit * BLOCKS
+    spark = previews.sparkSession
 
     def describe(image: np.ndarray) -> tuple | None:
         means = cell_means(image)
         return None if means is None else ((means @ GREY).tolist(),)
 
+    finer = [f"s{k}" for k in range(BUCKETED, len(PATTERNS))]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = np.stack([np.asarray(x.as_py()) for x in batch.column(1)]) if len(batch) else np.zeros((0, CELLS * CELLS))
-            # Blocks of two by four cells.
-            blocks = cells.reshape(-1, 4, 2, 2, 4).mean(axis=(2, 4)).reshape(-1, BLOCKS)
-            own, near = zip(*(_buckets(b, reach + 1e-9) for b in blocks)) if len(blocks) else ((), ())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64()), pa.array(near, pa.list_(pa.int64()))], ["photo_id", "cells", "own", "near"])
+            strength = cells @ PATTERNS.T / PATTERNS.shape[1]
+            own, near = _buckets(strength[:, :BUCKETED], limit + ROUNDING)
+            columns = [pa.array(own, pa.int64()), pa.array(near, pa.list_(pa.int64())), *(pa.array(s) for s in strength.T[BUCKETED:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["photo_id", "cells", "own", "near", *finer])
 
     found = described(previews, "cells array<double>", describe, keep_all=False)
     pictures = found.groupBy("content_sha256").agg(F.min("photo_id").alias("photo_id"), F.first("cells").alias("cells")).select("photo_id", "cells")
-    dealt = pictures.mapInArrow(deal, "photo_id long, cells array<double>, own long, near array<long>")
-    a = dealt.select(F.col("photo_id").alias("photo_id_a"), F.col("cells").alias("a"), F.explode("near").alias("bucket"))
-    b = dealt.select(F.col("photo_id").alias("photo_id_b"), F.col("cells").alias("b"), F.col("own").alias("bucket"))
+    dealt = pictures.mapInArrow(deal, f"photo_id long, cells array<double>, own long, near array<long>, {', '.join(f'{s} double' for s in finer)}")
+    folder = fresh_dir(spark, "pictures")
+    dealt.withColumn("picture", F.monotonically_increasing_id()).write.parquet(folder)
+    dealt = spark.read.parquet(folder)
+
+    # Each picture comes in many buckets in x, which its size on disk doesn't tell; so x isn't to be sent whole to all tasks.
+    x = dealt.select("picture", "photo_id", *finer, F.explode("near").alias("bucket")).hint("merge").alias("x")
+    y = dealt.select("picture", "photo_id", *finer, F.col("own").alias("bucket")).alias("y")
+    alike = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.photo_id") < F.col("y.photo_id"))
+    for s in finer:
+        alike &= F.abs(F.col(f"x.{s}") - F.col(f"y.{s}")) <= limit + ROUNDING
+    pairs = x.join(y, alike).select(*(F.col(f"{side}.{c}").alias(f"{c}_{to}") for side, to in (("x", "a"), ("y", "b")) for c in ("picture", "photo_id")))
+    for to in "ab":
+        pairs = pairs.join(dealt.select(F.col("picture").alias(f"picture_{to}"), F.col("cells").alias(to)), f"picture_{to}")
     apart = F.aggregate(F.zip_with("a", "b", lambda x, y: F.abs(x - y)), F.lit(0.0), lambda total, x: total + x) / (CELLS * CELLS)
-    pairs = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("photo_id_a") < F.col("photo_id_b")))
     return pairs.select("photo_id_a", "photo_id_b", apart.alias("distance")).where(F.col("distance") <= limit)
 
 

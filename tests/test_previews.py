@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pixelfold.functions import pixels
-from pixelfold.operators import embed, images
+from pixelfold.operators import embed, images, previews
 from pixelfold.plans import preview_queries
 from tests.conftest import data
 
@@ -117,6 +117,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(math.isclose(found[k], expected[k], abs_tol=1e-6) for k in found)
 
 
+def test_few_pictures_share_buckets():
+    rng = np.random.default_rng(5)
+    # Made-up pictures: a grey level with a slope down, one across and a band, as bright and as uneven as photos are.
+    x = np.linspace(-1, 1, 8)
+    shapes = np.stack([np.ones((8, 8)), np.tile(x, (8, 1)), np.tile(x, (8, 1)).T, np.tile(x * x, (8, 1)), np.tile(x * x, (8, 1)).T]).reshape(5, 64)
+    cells = rng.normal([128, 0, 0, 0, 0], [30, 15, 15, 20, 20], (3000, 5)) @ shapes
+    # Each has a copy that differs by 1.5 grey levels on average: everywhere, or in one cell alone.
+    change = np.where(np.arange(3000)[:, None] % 2 == 0, 1.5, 96.0 * np.eye(64)[np.arange(3000) % 64])
+    strength = np.concatenate([cells, cells + change]) @ previews.PATTERNS.T[:, : previews.BUCKETED] / 64
+    own, near = previews._buckets(strength, 1.5 + previews.ROUNDING)
+    assert all(own[i + 3000] in near[i] and own[i] in near[i + 3000] for i in range(3000))
+    sizes = collections.Counter(own.tolist())
+    assert sum(sizes[key] for keys in near for key in keys) < 6000 * 6000 / 1000
+
+
 def test_leaks_between_splits(spark):
     shown = {r["photo_id"]: hashlib.sha256(r["content"]).hexdigest() for r in rows_of("sf0.1", "photo_previews")}
     groups = collections.defaultdict(list)
