@@ -1,8 +1,10 @@
 """Pixel kernels, image jobs, embeddings and the classifier round trip."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pixelfold.functions import pixels
 from pixelfold.operators import classify, images
@@ -149,3 +151,33 @@ def test_jvm_image_reader_gives_rgb_and_listing_paths(spark, scratch):
     assert np.array_equal(np.frombuffer(png_row.data, np.uint8).reshape(5, 7, 3), img)
     stub = next(r for p, r in decoded.items() if p.endswith("stub.jpg"))
     assert stub.is_fallback and (stub.height, stub.width) == (224, 224)
+
+
+class TaskOf:
+    """Stands in for an image table and gives the function that a job runs in its tasks."""
+
+    schema = T.StructType([T.StructField("photo_id", T.LongType())])
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def image_batch(side, n=40):
+    data = np.zeros((side, side, 3), np.uint8).tobytes()
+    return pa.RecordBatch.from_pydict({"photo_id": list(range(n)), "height": [side] * n, "width": [side] * n, "data": [data] * n})
+
+
+def assert_few_at_a_time(run, batch):
+    """Results come in order, in batches of a few megabytes each."""
+    ids = []
+    for out in run(iter([batch])):
+        assert out.nbytes < 16 << 20
+        ids += out.column("photo_id").to_pylist()
+    assert ids == batch.column("photo_id").to_pylist()
+
+
+def test_large_pixels_leave_in_small_batches():
+    assert_few_at_a_time(images.resize_images(TaskOf(), ["photo_id"], 1000), image_batch(8))
