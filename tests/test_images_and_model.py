@@ -181,3 +181,7 @@ def assert_few_at_a_time(run, batch):
 
 def test_large_pixels_leave_in_small_batches():
     assert_few_at_a_time(images.resize_images(TaskOf(), ["photo_id"], 1000), image_batch(8))
+
+
+def test_large_tensors_leave_in_small_batches():
+    assert_few_at_a_time(images.normalize_images(TaskOf(), ["photo_id"]), image_batch(500))
