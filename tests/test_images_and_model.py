@@ -185,3 +185,8 @@ def test_large_pixels_leave_in_small_batches():
 
 def test_large_tensors_leave_in_small_batches():
     assert_few_at_a_time(images.normalize_images(TaskOf(), ["photo_id"]), image_batch(500))
+
+
+def test_large_images_are_decoded_in_small_batches():
+    content = imagegen.png(np.zeros((800, 800, 3), np.uint8))
+    assert_few_at_a_time(images.decode_rgb(TaskOf(), ["photo_id"]), pa.RecordBatch.from_pydict({"photo_id": list(range(20)), "content": [content] * 20}))
