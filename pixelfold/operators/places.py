@@ -48,11 +48,24 @@ def _box(radius_km: float, narrower: int = 1) -> Column:
     return F.array(*(F.floor(F.col(c) * (narrower / side)) for c in AXES))
 
 
-def _around(cube: str, later_half: bool = False) -> Column:
-    """One row for each of the 125 cubes at most two steps away along every axis, or for the 62 that follow the cube itself."""
-    steps = F.sequence(F.lit(63 if later_half else 0), F.lit(124))
-    moved = lambda axis, step: F.element_at(cube, axis) + step.cast("int") % 5 - 2
-    return F.explode(F.transform(steps, lambda n: F.array(moved(1, n / 25), moved(2, n / 5), moved(3, n))))
+def _cube_id(cube: str) -> Column:
+    ids = [F.element_at(cube, i + 1) + (1 << 19) for i in range(3)]
+    return F.shiftleft(ids[0], 40) + F.shiftleft(ids[1], 20) + ids[2]
+
+
+def _near_cubes(some: DataFrame, others: DataFrame, later_half: bool = False) -> DataFrame:
+    """Ids (cube_a, cube_b) of cubes of positions in ``some`` and in ``others`` that are at most two steps apart along every axis.
+
+    These are 125 cubes around each, the cube itself included, or with
+    ``later_half`` the 62 that follow it. Most of them are empty, so positions
+    are looked up only for those that aren't. The many rows come from a small
+    table, whose size would have Spark collect them and send them to all tasks;
+    so the join is said to sort both sides.
+    """
+    step = lambda n: F.shiftleft((n / 25).cast("long") % 5 - 2, 40) + F.shiftleft((n / 5).cast("long") % 5 - 2, 20) + n % 5 - 2
+    around = F.transform(F.sequence(F.lit(63 if later_half else 0).cast("long"), F.lit(124).cast("long")), lambda n: F.col("cube_a") + step(n))
+    a = some.select(_cube_id("cube").alias("cube_a")).distinct().select("cube_a", F.explode(around).alias("cube_b"))
+    return a.hint("merge").join(others.select(_cube_id("cube").alias("cube_b")).distinct(), "cube_b")
 
 
 def _join_cubes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,11 +85,6 @@ def _join_cubes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(above), pa.int64()), pa.array([top(c) for c in above], pa.int64())], ["a", "b"])
 
 
-def _cube_id(cube: str) -> Column:
-    ids = [F.element_at(cube, i + 1) + (1 << 19) for i in range(3)]
-    return F.shiftleft(ids[0], 40) + F.shiftleft(ids[1], 20) + ids[2]
-
-
 def _linked_cubes(core: DataFrame, radius_km: float) -> DataFrame:
     """Pairs of cubes (a, b) that hold core positions within reach of each other.
 
@@ -106,9 +114,8 @@ def _linked_cubes(core: DataFrame, radius_km: float) -> DataFrame:
         near = F.when(single, exact).otherwise(nearest <= chord * (1 + SLACK))
         return pairs.where(near).select("cube_a", "cube_b", F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"), sure.alias("sure"))
 
-    a, b = boxes(0, "a"), boxes(0, "b")
-    pairs = a.select("a", _around("a.key", later_half=True).alias("near")).join(b, F.col("near") == F.col("b.key"))
-    pairs = pairs.withColumn("cube_a", _cube_id("a.key")).withColumn("cube_b", _cube_id("b.key"))
+    a, b = (boxes(0, side).withColumn(f"cube_{side}", _cube_id(f"{side}.key")) for side in "ab")
+    pairs = _near_cubes(core, core, later_half=True).join(a, "cube_a").join(b, "cube_b")
     links = None
     for step in range(1, STEPS + 3):
         out = fresh_dir(core.sparkSession, "linked-cubes")
@@ -144,9 +151,8 @@ def photo_places(photos: DataFrame, radius_km: float = 25.0, least: int = 5) ->
 
     def within_reach(some: DataFrame, others: DataFrame) -> DataFrame:
         """Pairs (a, b) of positions within the radius; summed up at once by the callers, never stored."""
-        a = some.select(F.struct(*some.columns).alias("a"), _around("cube").alias("near"))
-        b = others.select(F.struct(*others.columns).alias("b"), F.col("cube").alias("near"))
-        return a.join(b, "near").withColumn("km", great_circle_km("a", "b")).where(F.col("km") <= radius_km)
+        a, b = (rows.select(F.struct(*rows.columns).alias(side), _cube_id("cube").alias(f"cube_{side}")) for rows, side in ((some, "a"), (others, "b")))
+        return _near_cubes(some, others).join(a, "cube_a").join(b, "cube_b").withColumn("km", great_circle_km("a", "b")).where(F.col("km") <= radius_km)
 
     counted = within_reach(thin, spots).groupBy("a").agg((F.sum("b.n") >= least).alias("is_core")).select("a.*", "is_core")
     counted.write.parquet(f"{out}/thin")

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pixelfold.functions import pixels
 from pixelfold.functions.labels import CLASSES
@@ -83,6 +84,14 @@ def test_places_of_the_collection(spark, folder):
     assert set(found) == plain_places(photos, 25.0, 5) and len(found) == len(set(found))
 
 
+def test_near_cubes_are_not_sent_whole_to_all_tasks(spark):
+    cubes = spark.range(50).selectExpr("array(id, id, id) AS cube")
+    near = places._near_cubes(cubes, cubes)
+    # A cube on the diagonal meets itself and up to two on either side.
+    assert near.count() == 50 * 5 - 6 and places._near_cubes(cubes, cubes, later_half=True).count() == 50 * 2 - 3
+    assert "BroadcastExchange" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_places_of_an_empty_table(spark):
     assert places.photo_places(spark.createDataFrame([], "path string, latitude double, longitude double")).collect() == []
 
