@@ -14,6 +14,11 @@ from pyspark.sql.types import StructField, StructType
 SLICE_ROWS = 1024
 
 
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, SLICE_ROWS at most in a batch."""
+    return (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS))
+
+
 def annotate(
     docs: DataFrame,
     fields: str,
@@ -32,7 +37,7 @@ def annotate(
     schema = StructType([StructField(f.name, f.dataType, True) for f in docs.select(*map(quoted, kept)).schema] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS)):
+        for batch in sliced(batches):
             columns = [*batch.columns[len(inputs) :], *compute(*batch.columns[: len(inputs)])]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema])
 

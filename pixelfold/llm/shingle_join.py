@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pixelfold.llm import textbatch as tb
 from pixelfold.llm.components import components
 from pixelfold.llm.repeat_filter import repeat_filter, suspected
-from pixelfold.llm.rows import keeping_columns, row_key
+from pixelfold.llm.rows import keeping_columns, row_key, sliced
 from pixelfold.session import fresh_dir
 
 
@@ -113,7 +113,7 @@ def _compare(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     wanted = spark.sparkContext.broadcast(wanted)
 
     def sets(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             found = {}
             for tokens in _sets(batch.column(0), size):
                 if len(tokens) and len(suspected(wanted.value, np.array([digest := _digest(tokens)]).view(np.uint64))):
@@ -191,7 +191,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, most_co
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches):
-        for batch in batches:
+        for batch in sliced(batches):
             digests, sizes, prefixes, seen = [], [], [], set()
             for tokens in _sets(batch.column(1), size):
                 digest = _digest(tokens) if len(tokens) else None
